@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions import dec2, divide, money, money_per, pct, to_dec
+from emporia.operators.lineage import materialize
 from emporia.operators.ranking import exact_ntile
 from emporia.plans.facts import delivered_order_sales, delivered_orders, delivered_person_orders
 from emporia.sources.tables import Tables, tables_from
@@ -215,11 +216,17 @@ def frequency_score(freq) -> F.Column:
 
 
 def rfm_scored(t: Tables, rows_per_task: int = 1_000_000) -> DataFrame:
-    """RFM metrics with r, f, m scores: r and m are exact NTILE(5) buckets."""
-    base = rfm_base(t)
-    scored = exact_ntile(base, "recency_days", "customer_unique_id", 5, "r_score", descending=True,
-                         rows_per_task=rows_per_task)
-    scored = exact_ntile(scored, "cents", "customer_unique_id", 5, "m_score", rows_per_task=rows_per_task)
+    """RFM metrics with r, f, m scores: r and m are exact NTILE(5) buckets.
+
+    The person-level metrics are materialized once; both rankings start from
+    that copy and their score columns are joined back by person.
+    """
+    base = materialize(rfm_base(t))
+    key = "customer_unique_id"
+    r = exact_ntile(base.select(key, "recency_days"), "recency_days", key, 5, "r_score", descending=True,
+                    rows_per_task=rows_per_task)
+    m = exact_ntile(base.select(key, "cents"), "cents", key, 5, "m_score", rows_per_task=rows_per_task)
+    scored = base.join(r.select(key, "r_score"), key).join(m.select(key, "m_score"), key)
     scored = scored.withColumn("f_score", frequency_score(F.col("frequency")))
     return scored.withColumn(
         "rfm_total_score", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int")
