@@ -215,7 +215,7 @@ def frequency_score(freq) -> F.Column:
     )
 
 
-def rfm_scored(t: Tables, rows_per_task: int = 1_000_000) -> DataFrame:
+def rfm_scored(t: Tables, salts: int = 256) -> DataFrame:
     """RFM metrics with r, f, m scores: r and m are exact NTILE(5) buckets.
 
     The person-level metrics are materialized once; both rankings start from
@@ -223,9 +223,8 @@ def rfm_scored(t: Tables, rows_per_task: int = 1_000_000) -> DataFrame:
     """
     base = materialize(rfm_base(t))
     key = "customer_unique_id"
-    r = exact_ntile(base.select(key, "recency_days"), "recency_days", key, 5, "r_score", descending=True,
-                    rows_per_task=rows_per_task)
-    m = exact_ntile(base.select(key, "cents"), "cents", key, 5, "m_score", rows_per_task=rows_per_task)
+    r = exact_ntile(base.select(key, "recency_days"), "recency_days", key, 5, "r_score", descending=True, salts=salts)
+    m = exact_ntile(base.select(key, "cents"), "cents", key, 5, "m_score", salts=salts)
     scored = base.join(r.select(key, "r_score"), key).join(m.select(key, "m_score"), key)
     scored = scored.withColumn("f_score", frequency_score(F.col("frequency")))
     return scored.withColumn(
