@@ -249,6 +249,11 @@ def eda_states(spark: SparkSession, source) -> DataFrame:
     ).orderBy(F.col("revenue").desc(), "customer_state")
 
 
+def eda_top10_states(spark: SparkSession, source, n: int = 10) -> DataFrame:
+    """Chart input: the ``n`` customer states with the highest revenue in the sales frame."""
+    return eda_states(spark, source).orderBy(F.col("revenue").desc(), "customer_state").limit(n)
+
+
 def operations_frame(t: Tables) -> DataFrame:
     """Delivered orders with delivery and estimate timestamps, left-joined to their latest review score."""
     o = delivered_orders(t).filter(

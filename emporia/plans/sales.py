@@ -185,3 +185,27 @@ def orders_items_payments(spark: SparkSession, source) -> DataFrame:
         money("__item_cents").alias("item_revenue"),
         money("__pay_cents").alias("payment_total"),
     )
+
+
+def sales_total_revenue(spark: SparkSession, source) -> DataFrame:
+    """Sum of item prices of delivered orders (no customer row needed), freight excluded."""
+    t = tables_from(spark, source)
+    s = delivered_order_sales(t, with_customer=False).agg(F.sum("item_cents").alias("cents"))
+    return s.select(money(F.coalesce("cents", F.lit(0))).alias("total_revenue"))
+
+
+def sales_total_customers(spark: SparkSession, source) -> DataFrame:
+    """Distinct persons with a delivered order (items not needed)."""
+    from emporia.plans.facts import delivered_person_orders
+
+    t = tables_from(spark, source)
+    return delivered_person_orders(t).agg(F.countDistinct("customer_unique_id").alias("total_customers"))
+
+
+def sales_aov(spark: SparkSession, source) -> DataFrame:
+    """Average order value: delivered item revenue / delivered orders having items (not a mean price)."""
+    t = tables_from(spark, source)
+    s = delivered_order_sales(t, with_customer=False).agg(
+        F.sum("item_cents").alias("cents"), F.count(F.lit(1)).alias("orders")
+    )
+    return s.select(money_per("cents", "orders").alias("average_order_value"))

@@ -81,3 +81,9 @@ def tables_from(spark: SparkSession, source) -> Tables:
     if isinstance(source, Tables):
         return source
     return load_tables(spark, source)
+
+
+def register_views(tables: Tables) -> None:
+    """Make the raw tables addressable by name in ``spark.sql`` (session temp views)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
