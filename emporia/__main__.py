@@ -1,7 +1,8 @@
 """Run one analysis from the command line and write its result as Parquet.
 
-    spark-submit --py-files emporia.zip -m emporia sales_monthly /data/export /data/out/sales_monthly
     python -m emporia --list
+    python -m emporia sales_monthly /data/export /data/out/sales_monthly
+    spark-submit --py-files emporia.zip emporia/__main__.py sales_monthly /data/export /data/out/sales_monthly
 """
 
 from __future__ import annotations

@@ -10,8 +10,9 @@ def latest_per_key(df: DataFrame, key: str, order_by: list[str], keep: list[str]
     """One row per ``key``: the row greatest by ``order_by`` (compared left to right).
 
     A null ranks below any value.  Done as ``max(struct(order_by..., keep...))``
-    per key, which aggregates partially on the map side: no sort of all rows
-    per key, and a hot key costs one row per map task in the shuffle.
+    per key, which aggregates partially on the map side (sort-based, as the
+    buffer is a struct): a hot key costs one row per map task in the shuffle
+    and is never gathered into one window partition.
     """
     fields = list(dict.fromkeys(order_by + keep))
     best = F.max(F.struct(*[F.col(c) for c in fields])).alias("__best")
