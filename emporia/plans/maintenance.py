@@ -71,7 +71,7 @@ def _rules(t: Tables):
     }
 
 
-def quarantine_bad_rows(spark: SparkSession, source) -> DataFrame:
+def quarantine_bad_rows(spark: SparkSession, source, copy_salts: int = 64) -> DataFrame:
     """Every item, payment and review row, marked clean or with the rules it breaks.
 
     Output: table_name, row_key (the row's natural key as text), is_clean,
@@ -80,22 +80,28 @@ def quarantine_bad_rows(spark: SparkSession, source) -> DataFrame:
     'repeated_row') and the row itself as JSON.  No row is dropped: filtering
     on ``is_clean`` splits the clean rows from the quarantined ones.
 
-    Copies are found by grouping on the row's JSON text and keeping the
-    smallest row id per group (a partial aggregation joined back), so a group
-    of millions of copies is never sorted inside one task.
+    Exact copies are counted per (row, random salt) -- a partial aggregation,
+    so a group of millions of copies is split over ``copy_salts`` groups --
+    and rows are restored from the counts.  The rules and lookups then run on
+    distinct rows only.
     """
     t = tables_from(spark, source)
     parts = []
     for name, (lookups, rules, key) in _rules(t).items():
         df = getattr(t, name)
-        checked = df.withColumn("row_json", F.to_json(F.struct(*[F.col(c) for c in df.columns]))).withColumn(
-            "__row_id", F.monotonically_increasing_id()
+        cols = df.columns
+        groups = (
+            df.withColumn("__salt", F.floor(F.rand(17) * copy_salts).cast("int"))
+            .groupBy(*cols, "__salt")
+            .agg(F.count(F.lit(1)).alias("__n"))
+            .withColumn("row_json", F.to_json(F.struct(*[F.col(c) for c in cols])))
         )
-        first = checked.groupBy("row_json").agg(F.min("__row_id").alias("__first_id"))
-        checked = checked.join(first, "row_json")
+        first_salt = groups.groupBy("row_json").agg(F.min("__salt").alias("__first_salt"))
+        checked = groups.join(first_salt, "row_json")
         for col, alias, known in lookups:
             checked = checked.join(known, F.col(col) == F.col(alias), "left")
-        is_first = F.col("__row_id") == F.col("__first_id")
+        checked = checked.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n").cast("int"))))
+        is_first = (F.col("__salt") == F.col("__first_salt")) & (F.col("__copy") == 1)
         broken = F.array_compact(
             F.array(
                 *[F.when(F.coalesce(pred, F.lit(False)), F.lit(rule)) for rule, pred in rules],

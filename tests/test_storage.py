@@ -77,3 +77,15 @@ def test_upsert_updates_known_orders_and_adds_new_ones(spark):
     assert got["b"].change == "unchanged" and got["b"].order_status == "delivered"
     assert got["c"].change == "inserted"
     assert len(got) == 3
+
+
+def test_quarantine_marks_all_but_one_of_each_set_of_copies(spark):
+    src = data_dir("odd")
+    t = load_tables(spark, src)
+    q = maintenance.quarantine_bad_rows(spark, src, copy_salts=4)
+    for name in ("order_items", "payments", "reviews"):
+        df = getattr(t, name)
+        part = q.filter(F.col("table_name") == name)
+        assert part.count() == df.count()
+        repeats = part.filter(F.array_contains("broken_rules", "repeated_row")).count()
+        assert repeats == df.count() - df.distinct().count()
