@@ -235,22 +235,6 @@ def rfm_scored(t: Tables, salts: int = 256) -> DataFrame:
     )
 
 
-def rfm_scores(spark: SparkSession, source) -> DataFrame:
-    """Per person R, F, M scores 1-5, their total and the three-digit code."""
-    t = tables_from(spark, source)
-    return rfm_scored(t).select(
-        "customer_unique_id",
-        "recency_days",
-        "frequency",
-        money("cents").alias("monetary"),
-        "r_score",
-        "f_score",
-        "m_score",
-        "rfm_total_score",
-        "rfm_code",
-    )
-
-
 def segment(r, f, m) -> F.Column:
     """Customer segment from RFM scores; the first rule that holds wins."""
     return (
@@ -265,23 +249,26 @@ def segment(r, f, m) -> F.Column:
     )
 
 
-def rfm_segmented(t: Tables) -> DataFrame:
-    s = rfm_scored(t)
-    return s.withColumn("customer_segment", segment(F.col("r_score"), F.col("f_score"), F.col("m_score")))
+def scores_view(segmented: DataFrame) -> DataFrame:
+    return segmented.select(
+        "customer_unique_id",
+        "recency_days",
+        "frequency",
+        money("cents").alias("monetary"),
+        "r_score",
+        "f_score",
+        "m_score",
+        "rfm_total_score",
+        "rfm_code",
+    )
 
 
-def rfm_segments(spark: SparkSession, source) -> DataFrame:
-    """Each person's RFM scores and customer segment."""
-    t = tables_from(spark, source)
-    return rfm_segmented(t).select(
-        "customer_unique_id", "r_score", "f_score", "m_score", "rfm_code", "customer_segment"
-    )
+def segments_view(segmented: DataFrame) -> DataFrame:
+    return segmented.select("customer_unique_id", "r_score", "f_score", "m_score", "rfm_code", "customer_segment")
 
 
-def rfm_segment_summary(spark: SparkSession, source) -> DataFrame:
-    """Per segment: persons, revenue, their shares and average revenue, frequency, recency."""
-    t = tables_from(spark, source)
-    seg = rfm_segmented(t).groupBy("customer_segment").agg(
+def summary_view(segmented: DataFrame) -> DataFrame:
+    seg = segmented.groupBy("customer_segment").agg(
         F.count(F.lit(1)).alias("customer_count"),
         F.sum("cents").alias("cents"),
         F.sum("frequency").alias("__freq"),
@@ -298,3 +285,24 @@ def rfm_segment_summary(spark: SparkSession, source) -> DataFrame:
         dec2(divide(to_dec("__freq"), "customer_count"), 10).alias("avg_frequency"),
         dec2(divide(to_dec("__rec"), "customer_count"), 10).alias("avg_recency_days"),
     )
+
+
+def rfm_segmented(t: Tables) -> DataFrame:
+    """Scored persons with their segment, materialized once for every view built on it."""
+    s = rfm_scored(t)
+    return materialize(s.withColumn("customer_segment", segment(F.col("r_score"), F.col("f_score"), F.col("m_score"))))
+
+
+def rfm_scores(spark: SparkSession, source) -> DataFrame:
+    """Per person R, F, M scores 1-5, their total and the three-digit code."""
+    return scores_view(rfm_segmented(tables_from(spark, source)))
+
+
+def rfm_segments(spark: SparkSession, source) -> DataFrame:
+    """Each person's RFM scores and customer segment."""
+    return segments_view(rfm_segmented(tables_from(spark, source)))
+
+
+def rfm_segment_summary(spark: SparkSession, source) -> DataFrame:
+    """Per segment: persons, revenue, their shares and average revenue, frequency, recency."""
+    return summary_view(rfm_segmented(tables_from(spark, source)))

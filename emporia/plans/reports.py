@@ -64,17 +64,25 @@ def sales_report(spark: SparkSession, source) -> DataFrame:
 
 
 def customer_report(spark: SparkSession, source) -> DataFrame:
-    """Frequency, repeat rate, top persons, geography, RFM scores, segments and their summary."""
+    """Frequency, repeat rate, top persons, geography, RFM scores, segments and their summary.
+
+    The RFM person table is ranked once and shared by its three sections.
+    """
     c = customers
-    return _run(
-        spark,
-        source,
-        [
+    t = tables_from(spark, source)
+    sections = {
+        fn.__name__: fn(spark, t)
+        for fn in (
             c.cust_orders, c.cust_frequency_dist, c.cust_type_counts, c.cust_repeat_rate, c.cust_revenue_by_type,
-            c.cust_top20, c.cust_top20_share, c.geo_state, c.geo_city_top20, c.rfm_metrics, c.rfm_scores,
-            c.rfm_segments, c.rfm_segment_summary, c.cust_consistency,
-        ],
-    )
+            c.cust_top20, c.cust_top20_share, c.geo_state, c.geo_city_top20, c.rfm_metrics,
+        )
+    }
+    segmented = c.rfm_segmented(t)
+    sections["rfm_scores"] = c.scores_view(segmented)
+    sections["rfm_segments"] = c.segments_view(segmented)
+    sections["rfm_segment_summary"] = c.summary_view(segmented)
+    sections["cust_consistency"] = c.cust_consistency(spark, t)
+    return report(sections)
 
 
 def product_report(spark: SparkSession, source) -> DataFrame:
