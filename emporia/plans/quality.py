@@ -296,13 +296,30 @@ def dq_translation_coverage(spark: SparkSession, source) -> DataFrame:
 
 
 def dq_core_join_preview(spark: SparkSession, source, n: int = 20) -> DataFrame:
-    """``n`` rows of orders joined with customers, items, products and translations, by order and line."""
+    """``n`` rows of orders joined with customers, items, products and translations, by order and line.
+
+    The first ``n`` joined rows come from at most ``n`` orders: the smallest order ids
+    that have a customer and at least one item.  Those ids are found with joins of key
+    columns only (a per-task top-``n``, no global sort) and brought back once (at most
+    ``n`` values); the wide rows are then read for those ids alone, the id list reaching
+    the Parquet scans as an ``In`` filter.
+    """
     from emporia.plans.clean import product_categories
 
     t = tables_from(spark, source)
+    first_ids = (
+        t.shop_orders.select("order_id", "customer_id")
+        .join(t.shop_customers.select("customer_id"), "customer_id", "left_semi")
+        .join(t.order_items.select("order_id"), "order_id", "left_semi")
+        .select("order_id")
+        .orderBy("order_id")
+        .limit(n)
+    )
+    ids = [r.order_id for r in first_ids.collect()]
     joined = (
-        t.shop_orders.join(t.shop_customers, "customer_id")
-        .join(t.order_items, "order_id")
+        t.shop_orders.filter(F.col("order_id").isin(ids))
+        .join(t.shop_customers, "customer_id")
+        .join(t.order_items.filter(F.col("order_id").isin(ids)), "order_id")
         .join(product_categories(t).select("product_id", "category_name", "original_category_name"), "product_id", "left")
     )
     return joined.select(

@@ -65,3 +65,33 @@ def test_results_do_not_depend_on_row_order_or_partitioning(spark):
     for fn in (sales.sales_monthly, customers.geo_state, products.cat_performance, operations.ops_monthly):
         a, b = fn(spark, t), fn(spark, shuffled)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("tables", SETS)
+def test_join_preview_equals_first_rows_of_the_full_join(spark, tables):
+    from emporia.plans import quality
+    from emporia.plans.clean import product_categories
+    from emporia.functions.core import amount
+
+    src = data_dir(tables)
+    t = load_tables(spark, src)
+    full = (
+        t.shop_orders.join(t.shop_customers, "customer_id")
+        .join(t.order_items, "order_id")
+        .join(product_categories(t).select("product_id", "category_name", "original_category_name"), "product_id", "left")
+        .select(
+            "order_id", "order_item_id", "customer_unique_id", "customer_state", "order_status",
+            "order_purchase_timestamp", "product_id", "original_category_name", "category_name", "seller_id",
+            amount("price").alias("price"), amount("freight_value").alias("freight_value"),
+        )
+        .orderBy("order_id", "order_item_id")
+    )
+    rows = [tuple(r) for r in full.collect()]
+    for n in (1, 20, 57):
+        got = [tuple(r) for r in quality.dq_core_join_preview(spark, src, n=n).collect()]
+        assert len(got) == min(n, len(rows))
+        assert [g[:2] for g in got] == [r[:2] for r in rows[:n]]
+        # rows tied on (order, line) may come in any order; below the last key they must all be there
+        last = got[-1][:2]
+        assert sorted(g for g in got if g[:2] != last) == sorted(r for r in rows[:n] if r[:2] != last)
+        assert all(g in [r for r in rows if r[:2] == last] for g in got if g[:2] == last)
