@@ -37,14 +37,14 @@ def payments_clean(t: Tables) -> DataFrame:
 def product_categories(t: Tables) -> DataFrame:
     """product_id, category_name, original_category_name and the seven attributes.
 
-    The translation table is a fixed list of category names (tens of rows), so
-    it is broadcast; products are never shuffled for it.
+    The translation table is a list of category names (tens of rows).  No
+    broadcast is forced: the planner broadcasts it when its measured size is
+    under ``spark.sql.autoBroadcastJoinThreshold`` (products are then never
+    shuffled for it) and falls back to a shuffle join if the list ever grows.
     """
-    translation = F.broadcast(
-        t.category_translation.select(
-            F.col("product_category_name").alias("__cat"),
-            F.col("product_category_name_english").alias("__english"),
-        )
+    translation = t.category_translation.select(
+        F.col("product_category_name").alias("__cat"),
+        F.col("product_category_name_english").alias("__english"),
     )
     p = t.products
     return p.join(translation, p.product_category_name == F.col("__cat"), "left").select(

@@ -264,7 +264,7 @@ def dq_blank_translation(spark: SparkSession, source) -> DataFrame:
 
 def untranslated_categories(t: Tables) -> DataFrame:
     cats = t.products.select("product_category_name").filter(F.col("product_category_name").isNotNull()).distinct()
-    known = F.broadcast(t.category_translation.select("product_category_name"))
+    known = t.category_translation.select("product_category_name")
     return cats.join(known, "product_category_name", "left_anti")
 
 
@@ -278,9 +278,9 @@ def dq_translation_coverage(spark: SparkSession, source) -> DataFrame:
     """Per untranslated category: its products and the distinct orders that bought them."""
     t = tables_from(spark, source)
     missing = untranslated_categories(t)
-    prods = t.products.select("product_id", "product_category_name").join(
-        F.broadcast(missing), "product_category_name"
-    )
+    # The untranslated set is usually a handful of names; adaptive execution
+    # broadcasts it after measuring it, else the join stays a shuffle join.
+    prods = t.products.select("product_id", "product_category_name").join(missing, "product_category_name")
     per_cat = prods.groupBy("product_category_name").agg(F.countDistinct("product_id").alias("product_count"))
     orders = (
         t.order_items.select("order_id", "product_id")
