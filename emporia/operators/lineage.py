@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
+def checkpoint_base(df: DataFrame) -> str:
+    """The shared folder for intermediate results: the session's checkpoint folder.
+
+    When the session names none, one is set under Spark's warehouse folder.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(base)
+    return base.rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+    """Write ``df`` as a parquet table in the checkpoint folder and continue from it.
 
     Used where one intermediate result feeds several branches of a plan, so
-    that it is computed once and every branch starts from a plain scan.  The
-    copy lives in the shared checkpoint folder and survives the loss of an
-    executor.  When the session names no checkpoint folder, one is set under
-    Spark's warehouse folder.
+    that it is computed once and every branch starts from a plain scan.  One
+    pass writes the table (an RDD checkpoint computes its input twice unless
+    it is also cached), the copy lives in the shared folder and survives the
+    loss of an executor, and the scans that read it back get column pruning
+    and file statistics.  Each call writes a new folder of its own.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        base = df.sparkSession.conf.get("spark.checkpoint.dir", None) or (
-            df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        )
-        sc.setCheckpointDir(base)
-    return df.checkpoint(eager=True)
+    folder = f"{checkpoint_base(df)}/materialized-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

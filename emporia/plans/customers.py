@@ -287,10 +287,14 @@ def summary_view(segmented: DataFrame) -> DataFrame:
     )
 
 
-def rfm_segmented(t: Tables) -> DataFrame:
-    """Scored persons with their segment, materialized once for every view built on it."""
-    s = rfm_scored(t)
-    return materialize(s.withColumn("customer_segment", segment(F.col("r_score"), F.col("f_score"), F.col("m_score"))))
+def rfm_segmented(t: Tables, shared: bool = False) -> DataFrame:
+    """Scored persons with their segment.
+
+    With ``shared`` the table is materialized once, for a run that builds
+    several views on it; a single view reads it straight from the plan.
+    """
+    s = rfm_scored(t).withColumn("customer_segment", segment(F.col("r_score"), F.col("f_score"), F.col("m_score")))
+    return materialize(s) if shared else s
 
 
 def rfm_scores(spark: SparkSession, source) -> DataFrame:

@@ -77,7 +77,7 @@ def customer_report(spark: SparkSession, source) -> DataFrame:
             c.cust_top20, c.cust_top20_share, c.geo_state, c.geo_city_top20, c.rfm_metrics,
         )
     }
-    segmented = c.rfm_segmented(t)
+    segmented = c.rfm_segmented(t, shared=True)
     sections["rfm_scores"] = c.scores_view(segmented)
     sections["rfm_segments"] = c.segments_view(segmented)
     sections["rfm_segment_summary"] = c.summary_view(segmented)

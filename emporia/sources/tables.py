@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,17 +13,30 @@ class SchemaMismatch(ValueError):
     """A raw table lacks a column of the fixed schema or stores it with another type."""
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The seven raw tables of one export, as lazy DataFrames."""
+    """The seven raw tables of one export, as lazy DataFrames.
 
-    shop_orders: DataFrame
-    shop_customers: DataFrame
-    order_items: DataFrame
-    products: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
-    category_translation: DataFrame
+    Built either from the seven DataFrames or from a function that reads one
+    table by name.  With a reader, a table is opened (its footer read and its
+    schema checked) the first time an analysis asks for it, so a job that needs
+    two tables does not touch the other five.
+    """
+
+    def __init__(self, reader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(RAW_SCHEMAS)
+        if unknown:
+            raise TypeError(f"unknown tables {sorted(unknown)}")
+        if reader is None and set(frames) != set(RAW_SCHEMAS):
+            raise TypeError(f"missing tables {sorted(set(RAW_SCHEMAS) - set(frames))}")
+        self._reader = reader
+        self._frames = dict(frames)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in RAW_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = self._reader(name)
+        return self._frames[name]
 
     def items(self):
         return [(name, getattr(self, name)) for name in RAW_SCHEMAS]
@@ -72,8 +85,8 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 
 def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:
-    """Load the seven raw tables of the export in folder ``path``."""
-    return Tables(**{name: read_table(spark, path, name, fmt) for name in RAW_SCHEMAS})
+    """The seven raw tables of the export in folder ``path``, each opened on first use."""
+    return Tables(reader=lambda name: read_table(spark, path, name, fmt))
 
 
 def tables_from(spark: SparkSession, source) -> Tables:
