@@ -14,15 +14,17 @@ labels.  What is gathered on the driver is one count per template word.
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm.batches import table
+from emporia.operators.lineage import materialize
 
-# Once in lower case: ASCII letters, digits, and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What stands between words once the text is in lower case: ASCII other than letters and digits.
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # (label, notice, key phrase inside the notice)
 NOTICES = [
@@ -43,13 +45,24 @@ NOTICES = [
 COUNTED = ("mit", "apache-2", "cc-by-nc")
 
 
-def rarity(words: DataFrame) -> dict[str, float]:
+VOCABULARY = sorted({w for _, notice, _ in NOTICES for w in notice.split()})
+
+
+def look_up_words(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_words``, the template words ``present`` and, where these fill some key phrase, all ``words``."""
+    words = F.array_remove(F.split(F.lower(F.coalesce(F.col("text"), F.lit(""))), BETWEEN), "")
+    split = docs.withColumn("words", words).withColumn("present", F.array_intersect("words", F.array(*map(F.lit, VOCABULARY))))
+    has_all = lambda phrase: F.size(F.array_except(F.array(*map(F.lit, phrase.split())), "present")) == 0
+    possible = functools.reduce(Column.__or__, [has_all(key) for _, _, key in NOTICES])
+    return split.withColumns({"n_words": F.size("words").cast("long"), "words": F.when(possible, F.col("words"))})
+
+
+def rarity(documents: DataFrame) -> dict[str, float]:
     """Inverse document frequency of every template word over all documents."""
-    vocabulary = sorted({w for _, notice, _ in NOTICES for w in notice.split()})
-    seen = words.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, vocabulary)))).alias("word"))
-    counts = {r["word"]: r["count"] for r in seen.groupBy("word").count().collect()}
+    seen = documents.select(F.explode("present").alias("word")).groupBy("word").count()
+    counts = {r["word"]: r["count"] for r in seen.collect()}
     most = max(counts.values(), default=0)
-    return {w: math.log(1 + (1 + most) / (1 + counts.get(w, 0))) for w in vocabulary}
+    return {w: math.log(1 + (1 + most) / (1 + counts.get(w, 0))) for w in VOCABULARY}
 
 
 def notice_index(idf: dict[str, float]) -> list[dict]:
@@ -75,15 +88,14 @@ def find_notices(words: Column, places: Column, entry: dict) -> Column:
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_words`` and ``notices``: label, first word of the key phrase (from 0) and fit (0 to 1)."""
-    text = F.lower(F.coalesce(F.col("text"), F.lit("")))
-    split = docs.withColumn("words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
-    index = notice_index(rarity(split.select("words")))
+    looked_up = materialize(look_up_words(docs))
+    index = notice_index(rarity(looked_up))
     rare = F.array(*[F.lit(w) for w in sorted({e["word"] for e in index})])
-    place = F.when(F.arrays_overlap("words", rare), F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.array_contains(rare, F.get("words", i))))
-    placed = split.withColumn("places", F.coalesce(place, F.array().cast("array<int>")))
-    found = F.when(F.size("places") > 0, F.concat(*[find_notices(F.col("words"), F.col("places"), e) for e in index]))
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.array_contains(rare, F.get("words", i)))
+    placed = looked_up.withColumn("places", F.when(F.col("words").isNotNull(), places))
+    found = F.concat(*[find_notices(F.col("words"), F.col("places"), e) for e in index])
     empty = F.array().cast("array<struct<label:string,start:int,fit:double>>")
-    return placed.withColumn("notices", F.coalesce(found, empty)).withColumn("n_words", F.size("words").cast("long")).drop("words", "places")
+    return placed.withColumn("notices", F.coalesce(F.when(F.size("places") > 0, found), empty)).drop("words", "places", "present")
 
 
 def license_report(spark: SparkSession, source: str) -> DataFrame:

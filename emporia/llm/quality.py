@@ -14,6 +14,8 @@ lines; a null source is a host of its own; repeated rows get equal results.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,38 +36,49 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[\s\d]+", " "))
 
 
-def repeated_window_words(words: Column, n_words: Column) -> Column:
-    """How many words lie in three-word windows that occur at least twice in ``words``.
+def repeated_window_words(docs: DataFrame, words: str, out: str) -> DataFrame:
+    """Adds ``out``: how many words lie in three-word windows that occur at least twice in the array ``words``.
 
-    Windows are hashed with their place and sorted, so equal ones become
-    neighbours; their places, in order, then cover three words each less the overlap.
+    Each window becomes one number, its hash above its place, and the numbers are
+    sorted, so that equal windows become neighbours.  These few are compared word
+    for word; their places, in order, then cover three words each less the overlap.
     """
-    places = F.when(n_words >= 3, F.sequence(F.lit(0), n_words - 3)).otherwise(F.array().cast("array<int>"))
-    window = lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("at"))
-    ordered = F.sort_array(F.transform(places, window))
-
-    def twins(ordered: Column) -> Column:
-        like = lambda w, j: w["h"].eqNullSafe(F.get(ordered, j)["h"])
-        return F.sort_array(F.transform(F.filter(ordered, lambda w, j: like(w, j + 1) | like(w, j - 1)), lambda w: w["at"]))
-
+    place_bits = 28  # more places than a text of Spark's largest size has words
+    n = F.size(words)
+    windows = F.arrays_zip(F.col(words), F.slice(words, F.lit(2), n), F.slice(words, F.lit(3), n))
+    number = lambda w, at: F.xxhash64(w).bitwiseAND(F.lit(-(1 << place_bits))).bitwiseOR(at.cast("long"))
+    numbered = docs.withColumn("__n", F.sort_array(F.transform(windows, number)))
+
+    def like_a_neighbour(same):
+        return F.filter("__n", lambda x, i: same(x, F.get("__n", i + 1)) | same(x, F.get("__n", i - 1)))
+
+    place = lambda x: x.bitwiseAND(F.lit((1 << place_bits) - 1)).cast("int")
+    same_hash = lambda x, y: F.shiftright(x, place_bits).eqNullSafe(F.shiftright(y, place_bits))
+    same_words = lambda x, y: F.coalesce(functools.reduce(Column.__and__, [F.get(words, place(x) + i) == F.get(words, place(y) + i) for i in range(3)]), F.lit(False))
+    twins = numbered.withColumn("__n", like_a_neighbour(same_hash))
+    places = F.sort_array(F.transform(like_a_neighbour(same_words), place))
     start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("end"))
     step = lambda s, at: F.struct((s["n"] + at + 3 - F.greatest(s["end"], at)).cast("long").alias("n"), (at + 3).alias("end"))
-    # A one-element array names the sorted windows, so that they are computed once.
-    return F.get(F.transform(F.array(ordered), lambda o: F.aggregate(twins(o), start, step, lambda s: s["n"])), F.lit(0))
+    return twins.withColumn(out, F.aggregate(places, start, step, lambda s: s["n"])).drop("__n")
+
+
+def split_words(text: Column) -> Column:
+    """The words of a text: other blanks become spaces first, as splitting at one character needs no regular expression."""
+    for blank in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def measure(docs: DataFrame) -> DataFrame:
     """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counted = docs.withColumn("__words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).withColumn("__lines", lines)
-    n = F.size("__words")
-    measured = counted.withColumns({
-        "n_words": n.cast("long"),
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
+    counted = docs.withColumn("__words", split_words(text)).withColumn("__lines", lines)
+    measured = repeated_window_words(counted, "__words", "n_repeat_words").withColumns({
+        "n_words": F.size("__words").cast("long"),
         "word_chars": F.length(F.array_join("__words", "")).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
-        "n_repeat_words": repeated_window_words(F.col("__words"), n),
     }).drop("__words", "__lines")
     return measured.withColumn("base_failed", (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50))
 
