@@ -115,9 +115,10 @@ def keep_good_documents(docs: DataFrame, **limits) -> DataFrame:
     kept = apply_rules(docs.select("source", "text", row), **limits).where("kept")
     host = F.coalesce("source", F.lit(""))
     rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("lost_lines", F.xxhash64(host, normalised(line))) | ~line.rlike(WORD))
-    text = F.when(F.col("lost_lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
+    text = F.array_join(rest, "\n")
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return kept.select(*[changed.get(c, F.col("__row").getField(c)).alias(c) for c in docs.columns])
+    original = lambda c: F.col("__row").getField(c)
+    return kept.select(*[(F.when(F.col("lost_lines").isNotNull(), changed[c]).otherwise(original(c)) if c in changed else original(c)).alias(c) for c in docs.columns])
 
 
 def quality_report(spark: SparkSession, source: str) -> DataFrame:

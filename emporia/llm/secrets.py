@@ -17,6 +17,7 @@ import re
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporia.llm.batches import add_columns, table
 
@@ -124,6 +125,16 @@ def scan_secrets(docs: DataFrame, novelty: float = 0.7, context_chars: int = 200
     return add_columns(docs, "secret_spans array<struct<start:int,kind:string,end:int>>, redacted_text string", make)
 
 
+def redact_secrets(docs: DataFrame, **settings) -> DataFrame:
+    """``docs`` with a mask in place of every secret; ``n_chars`` follows the text.  Settings as in ``scan_secrets``."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row")
+    scanned = scan_secrets(docs.select("text", row), **settings)
+    masked = F.col("redacted_text")
+    changed = {"text": masked, "n_chars": F.length(masked).cast("long")}
+    original = lambda c: F.col("__row").getField(c)
+    return scanned.select(*[(F.when(masked.isNotNull(), changed[c]).otherwise(original(c)) if c in changed else original(c)).alias(c) for c in docs.columns])
+
+
 def secret_report(spark: SparkSession, source: str) -> DataFrame:
     """Per document: how many secrets of each fixed pattern, a digest of their places, and all places."""
 
