@@ -112,7 +112,9 @@ def apply_rules(docs: DataFrame, max_texts: int = 500, max_lost_percent: int = 8
 def keep_good_documents(docs: DataFrame, **limits) -> DataFrame:
     """``docs`` without rejected documents and without the lines removed from the others; limits as in ``apply_rules``."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row")
-    kept = apply_rules(docs.select("source", "text", row), **limits).where("kept")
+    # A plain filter would be moved below the measures and compute them again for every word.
+    judged = apply_rules(docs.select("source", "text", row), **limits).withColumn("__kept", F.explode(F.array("kept")))
+    kept = judged.where("__kept")
     host = F.coalesce("source", F.lit(""))
     rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("lost_lines", F.xxhash64(host, normalised(line))) | ~line.rlike(WORD))
     text = F.array_join(rest, "\n")
