@@ -6,7 +6,6 @@ from emporia.functions.core import (
     calendar_days,
     dec2,
     divide,
-    mean,
     money,
     money_per,
     month_index,
@@ -22,7 +21,6 @@ __all__ = [
     "calendar_days",
     "dec2",
     "divide",
-    "mean",
     "money",
     "money_per",
     "month_index",

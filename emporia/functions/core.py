@@ -42,7 +42,7 @@ def to_dec(c) -> Column:
 def divide(num, den) -> Column:
     """num / den in decimal arithmetic; null when den is 0 or null."""
     num, den = _col(num), _col(den)
-    return num / F.nullif(den, F.lit(0))
+    return F.when(den != 0, num / den)  # one projection, so that a sort below a limit stays a top-n per task
 
 
 def dec2(c, precision: int = 18) -> Column:
@@ -55,12 +55,6 @@ def pct(num, den) -> Column:
     return dec2(divide(to_dec(num) * F.lit(100), den), 10)
 
 
-def mean(c) -> Column:
-    """Exact mean (sum / count of non-null values) of a 2-place decimal or integer column."""
-    c = _col(c)
-    return divide(F.sum(c).cast("decimal(22,2)"), F.count(c))
-
-
 def month_start(ts) -> Column:
     """First day of the calendar month of a timestamp, as DATE."""
     return F.trunc(F.to_date(_col(ts)), "MM")

@@ -59,10 +59,10 @@ def conditional_counts(df: DataFrame, checks: dict[str, Column], name_col: str,
 def orphan_count(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str, check_name: str) -> DataFrame:
     """Rows of ``child`` whose key matches no ``parent`` key (a null key is an orphan).
 
-    The parent side is reduced to distinct keys before the anti join, so its
-    size is the number of parent keys whatever its row count.
+    An anti join needs no distinct parent keys, and without that step adaptive
+    execution can split a key that holds much of the child rows.
     """
-    parents = parent.select(F.col(parent_key).alias("__pk")).distinct()
+    parents = parent.select(F.col(parent_key).alias("__pk"))
     orphans = child.join(parents, F.col(child_key) == F.col("__pk"), "left_anti")
     return orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
         F.lit(check_name).alias("check_name"), "orphan_rows"

@@ -26,9 +26,9 @@ FRAME_COLUMNS = [
 ]
 
 
-def sales_frame(t: Tables) -> DataFrame:
-    """Delivered item lines with a customer row: person, state, category, price, freight."""
-    lines = delivered_item_lines(t, "inner")
+def sales_frame(t: Tables, with_category: bool = True) -> DataFrame:
+    """Delivered item lines with a customer row: person, state, category (if asked for), price, freight."""
+    lines = delivered_item_lines(t, "inner", with_category)
     return lines.select(
         "order_id",
         "order_item_id",
@@ -37,7 +37,7 @@ def sales_frame(t: Tables) -> DataFrame:
         "order_month",
         "customer_state",
         "product_id",
-        "category_name",
+        *(["category_name"] if with_category else []),
         amount("price").alias("price"),
         amount("freight_value").alias("freight_value"),
     )
@@ -133,7 +133,7 @@ def eda_profile(spark: SparkSession, source) -> DataFrame:
 
 def eda_time_features(spark: SparkSession, source) -> DataFrame:
     """Purchase year, month and English weekday name for every sales-frame row."""
-    f = sales_frame(tables_from(spark, source))
+    f = sales_frame(tables_from(spark, source), with_category=False)
     return f.select(
         "order_id",
         "order_item_id",
@@ -145,7 +145,7 @@ def eda_time_features(spark: SparkSession, source) -> DataFrame:
 
 
 def monthly(t: Tables) -> DataFrame:
-    f = sales_frame(t)
+    f = sales_frame(t, with_category=False)
     m = f.groupBy("order_month").agg(F.sum("price").alias("__rev"), F.countDistinct("order_id").alias("orders"))
     return m.select(
         "order_month",
@@ -174,7 +174,7 @@ def eda_top5_months(spark: SparkSession, source, n: int = 5) -> DataFrame:
 
 def eda_customer_types(spark: SparkSession, source) -> DataFrame:
     """One-time versus repeat persons of the sales frame, with person and revenue shares."""
-    f = sales_frame(tables_from(spark, source))
+    f = sales_frame(tables_from(spark, source), with_category=False)
     per_order = f.groupBy("customer_unique_id", "order_id").agg(F.sum("price").alias("rev"))
     persons = per_order.groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("rev").alias("rev")
@@ -234,7 +234,7 @@ def eda_top10_categories(spark: SparkSession, source, n: int = 10) -> DataFrame:
 
 def eda_states(spark: SparkSession, source) -> DataFrame:
     """Per customer state of the sales frame: persons, orders, revenue, average order value."""
-    f = sales_frame(tables_from(spark, source))
+    f = sales_frame(tables_from(spark, source), with_category=False)
     s = f.groupBy("customer_state").agg(
         F.countDistinct("customer_unique_id").alias("customers"),
         F.countDistinct("order_id").alias("orders"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emporia.operators.checks import union_all
 from emporia.sources.schemas import RAW_SCHEMAS
-from emporia.sources.store import default_base, new_run_folder, write_snapshot
+from emporia.sources.store import default_base, mark_complete, new_run_folder, write_snapshot
 from emporia.sources.tables import Tables, tables_from
 
 
@@ -33,6 +33,7 @@ def ingest_raw_tables(spark: SparkSession, source, target: str | None = None, fm
                 F.lit(name).alias("table_name"), "row_count"
             )
         )
+    mark_complete(spark, run)
     return union_all(counts)
 
 
@@ -71,7 +72,7 @@ def _rules(t: Tables):
     }
 
 
-def quarantine_bad_rows(spark: SparkSession, source, copy_salts: int = 64) -> DataFrame:
+def quarantine_bad_rows(spark: SparkSession, source) -> DataFrame:
     """Every item, payment and review row, marked clean or with the rules it breaks.
 
     Output: table_name, row_key (the row's natural key as text), is_clean,
@@ -80,10 +81,8 @@ def quarantine_bad_rows(spark: SparkSession, source, copy_salts: int = 64) -> Da
     'repeated_row') and the row itself as JSON.  No row is dropped: filtering
     on ``is_clean`` splits the clean rows from the quarantined ones.
 
-    Exact copies are counted per (row, random salt) -- a partial aggregation,
-    so a group of millions of copies is split over ``copy_salts`` groups --
-    and rows are restored from the counts.  The rules and lookups then run on
-    distinct rows only.
+    Exact copies are counted, which each task does for its own rows first, and
+    rows are restored from the counts.  The rules and lookups run on distinct rows.
     """
     t = tables_from(spark, source)
     parts = []
@@ -91,17 +90,15 @@ def quarantine_bad_rows(spark: SparkSession, source, copy_salts: int = 64) -> Da
         df = getattr(t, name)
         cols = df.columns
         groups = (
-            df.withColumn("__salt", F.floor(F.rand(17) * copy_salts).cast("int"))
-            .groupBy(*cols, "__salt")
+            df.groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("__n"))
             .withColumn("row_json", F.to_json(F.struct(*[F.col(c) for c in cols])))
         )
-        first_salt = groups.groupBy("row_json").agg(F.min("__salt").alias("__first_salt"))
-        checked = groups.join(first_salt, "row_json")
+        checked = groups
         for col, alias, known in lookups:
             checked = checked.join(known, F.col(col) == F.col(alias), "left")
         checked = checked.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n").cast("int"))))
-        is_first = (F.col("__salt") == F.col("__first_salt")) & (F.col("__copy") == 1)
+        is_first = F.col("__copy") == 1
         broken = F.array_compact(
             F.array(
                 *[F.when(F.coalesce(pred, F.lit(False)), F.lit(rule)) for rule, pred in rules],
@@ -136,12 +133,15 @@ def upsert_orders(stored: DataFrame, export: DataFrame) -> DataFrame:
     Known orders take status and lifecycle dates from the export, keeping
     stored values where the export has none; new orders are added; stored
     orders absent from the export stay as they are.  A full outer join on
-    order_id: each side is shuffled once and no order is ever duplicated.
+    order_id: each side is shuffled once.  Of several rows of an order in the
+    export the one with the latest lifecycle date counts, so none is duplicated.
     Output columns: the shop_orders columns plus ``change`` ('inserted',
     'updated', 'unchanged').
     """
     s = stored.alias("s")
-    e = export.alias("e")
+    latest = F.greatest(*[F.col(c) for c in ORDER_UPDATE_COLUMNS if c not in ("order_status", "order_estimated_delivery_date")])
+    newest = F.max(F.struct(latest.alias("__latest"), *export.columns)).alias("row")
+    e = export.groupBy("order_id").agg(newest).select("row.*").drop("__latest").alias("e")
     joined = s.join(e, F.col("s.order_id") == F.col("e.order_id"), "full")
     in_s, in_e = F.col("s.order_id").isNotNull(), F.col("e.order_id").isNotNull()
     cols = [F.coalesce(F.col("e.order_id"), F.col("s.order_id")).alias("order_id")]

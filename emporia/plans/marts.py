@@ -21,7 +21,7 @@ from emporia.plans.facts import (
     delivered_order_sales,
     latest_review_per_order,
 )
-from emporia.sources.store import default_base, new_run_folder, write_snapshot
+from emporia.sources.store import default_base, mark_complete, new_run_folder, write_snapshot
 from emporia.sources.tables import Tables, tables_from
 
 # --- dimensions and facts ------------------------------------------------------
@@ -99,14 +99,22 @@ def dim_products(spark: SparkSession, source) -> DataFrame:
     return product_dimension(tables_from(spark, source))
 
 
+def stored_by_month(spark: SparkSession, fact: DataFrame, name: str) -> DataFrame:
+    """Write ``fact`` partitioned by ``order_month`` as a new run under the warehouse folder and read it back."""
+    run = new_run_folder(default_base(spark, f"emporia_{name}"))
+    folder = write_snapshot(fact, f"{run}/{name}", ["order_month"])
+    mark_complete(spark, run)
+    return spark.read.schema(fact.schema).parquet(folder).select(*fact.columns)
+
+
 def fact_orders(spark: SparkSession, source) -> DataFrame:
-    """One row per order with purchase date and month, delivery days and on-time flag."""
-    return order_fact(tables_from(spark, source))
+    """One row per order with purchase date and month, delivery days and on-time flag; stored by month."""
+    return stored_by_month(spark, order_fact(tables_from(spark, source)), "fact_orders")
 
 
 def fact_order_items(spark: SparkSession, source) -> DataFrame:
-    """Every item line with money in currency units and its order's purchase month."""
-    return order_item_fact(tables_from(spark, source))
+    """Every item line with money in currency units and its order's purchase month; stored by month."""
+    return stored_by_month(spark, order_item_fact(tables_from(spark, source)), "fact_order_items")
 
 
 def fact_reviews(spark: SparkSession, source) -> DataFrame:
@@ -119,8 +127,9 @@ def refresh_reporting_marts(spark: SparkSession, source, target: str | None = No
 
     ``target`` is the base folder of the marts (default: ``emporia_marts`` in
     Spark's warehouse folder).  Each run writes a new ``run=...`` folder with
-    all six tables, so a rerun replaces the current version without appending
-    to or deleting an earlier one.  Facts are partitioned by ``order_month``.
+    all six tables and marks it as complete at the end.  ``store.read_current``
+    opens the newest complete one, so a rerun replaces what readers see, and a run
+    that stops halfway is never read.  Facts are partitioned by ``order_month``.
     """
     t = tables_from(spark, source)
     run = new_run_folder(target or default_base(spark, "emporia_marts"))
@@ -140,6 +149,7 @@ def refresh_reporting_marts(spark: SparkSession, source, target: str | None = No
                 F.lit(name).alias("mart_name"), "row_count"
             )
         )
+    mark_complete(spark, run)
     return union_all(counts)
 
 

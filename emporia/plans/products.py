@@ -17,15 +17,21 @@ from emporia.plans.customers import top_share
 from emporia.sources.tables import Tables, tables_from
 
 
-def delivered_product_orders(t: Tables) -> DataFrame:
-    """product_id, order_id, units, cents for delivered orders, with the product's category."""
+def product_order_pairs(t: Tables) -> DataFrame:
+    """product_id, order_id, units, cents for delivered orders."""
     delivered = t.shop_orders.filter(F.col("order_status") == F.lit(DELIVERED)).select("order_id")
     lines = t.order_items.join(delivered, "order_id", "left_semi")
-    per_pair = lines.groupBy("product_id", "order_id").agg(
-        F.count(F.lit(1)).alias("units"), F.sum("price").alias("cents")
-    )
-    cats = product_categories(t).select("product_id", "category_name")
-    return per_pair.join(cats, "product_id", "left")
+    return lines.groupBy("product_id", "order_id").agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("cents"))
+
+
+def with_category(t: Tables, products: DataFrame) -> DataFrame:
+    """``products`` with the category of each product_id, null for unknown products."""
+    return products.join(product_categories(t).select("product_id", "category_name"), "product_id", "left")
+
+
+def delivered_product_orders(t: Tables) -> DataFrame:
+    """``product_order_pairs`` with the product's category."""
+    return with_category(t, product_order_pairs(t))
 
 
 def category_measures(t: Tables) -> DataFrame:
@@ -38,13 +44,19 @@ def category_measures(t: Tables) -> DataFrame:
     )
 
 
-def product_measures(t: Tables) -> DataFrame:
-    """Per (product_id, category_name): units_sold, total_orders, cents."""
-    return delivered_product_orders(t).groupBy("product_id", "category_name").agg(
+def top_products(t: Tables, n: int, *order: str) -> DataFrame:
+    """The ``n`` products with the highest values of ``order`` (ties by product_id), with category and measures.
+
+    Products are summed before they meet their categories, so the join sees
+    ``n`` rows, however many item lines a product has.
+    """
+    sums = product_order_pairs(t).groupBy("product_id").agg(
         F.sum("units").alias("units_sold"),
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("cents").alias("cents"),
     )
+    by = [*[F.col(c).desc() for c in order], F.col("product_id").asc()]
+    return with_category(t, sums.orderBy(*by).limit(n)).orderBy(*by).limit(n)
 
 
 def prod_kpis(spark: SparkSession, source) -> DataFrame:
@@ -138,14 +150,13 @@ def _product_rows(df: DataFrame) -> DataFrame:
 def prod_top20_revenue(spark: SparkSession, source, n: int = 20) -> DataFrame:
     """The ``n`` products with the highest revenue (ties by product_id)."""
     t = tables_from(spark, source)
-    return _product_rows(product_measures(t).orderBy(F.col("cents").desc(), F.col("product_id").asc()).limit(n))
+    return _product_rows(top_products(t, n, "cents"))
 
 
 def prod_top20_units(spark: SparkSession, source, n: int = 20) -> DataFrame:
     """The ``n`` products with the most units (ties by revenue, then product_id)."""
     t = tables_from(spark, source)
-    top = product_measures(t).orderBy(F.col("units_sold").desc(), F.col("cents").desc(), F.col("product_id").asc())
-    return _product_rows(top.limit(n))
+    return _product_rows(top_products(t, n, "units_sold", "cents"))
 
 
 def _product_cents(t: Tables) -> DataFrame:

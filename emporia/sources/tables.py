@@ -68,8 +68,9 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """Read raw table ``name`` stored as ``<path>/<name>.<fmt>``.
 
     Parquet carries its own schema in the file footer, which is checked against
-    the fixed schema.  CSV is read with the fixed schema and fails fast on a row
-    that does not parse.
+    the fixed schema.  CSV columns must carry the schema's names in its order; a
+    value in quotes may hold line breaks and doubled quotes, and a row that does
+    not parse is an error.
     """
     location = f"{path.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
@@ -77,7 +78,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     if fmt == "csv":
         return (
             spark.read.schema(RAW_SCHEMAS[name])
-            .option("header", True)
+            .options(header=True, enforceSchema=False, multiLine=True, quote='"', escape='"')
             .option("mode", "FAILFAST")
             .csv(location)
         )

@@ -8,9 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from emporia.plans import maintenance, marts
+from emporia.plans import customers, maintenance, marts, products
 from emporia.sources.schemas import RAW_SCHEMAS
-from emporia.sources.store import latest_run_folder
+from emporia.sources.store import latest_run_folder, read_current
 from emporia.sources.tables import SchemaMismatch, check_schema, load_tables
 from tests.conftest import data_dir
 from tests.fixtures import small_tables
@@ -82,10 +82,46 @@ def test_upsert_updates_known_orders_and_adds_new_ones(spark):
 def test_quarantine_marks_all_but_one_of_each_set_of_copies(spark):
     src = data_dir("odd")
     t = load_tables(spark, src)
-    q = maintenance.quarantine_bad_rows(spark, src, copy_salts=4)
+    q = maintenance.quarantine_bad_rows(spark, src)
     for name in ("order_items", "payments", "reviews"):
         df = getattr(t, name)
         part = q.filter(F.col("table_name") == name)
         assert part.count() == df.count()
         repeats = part.filter(F.array_contains("broken_rules", "repeated_row")).count()
         assert repeats == df.count() - df.distinct().count()
+
+
+def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
+    t = load_tables(spark, data_dir("sf0.001"))
+    for name, df in t.items():
+        times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+        df.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **times).csv(f"{scratch_dir}/{name}.csv")
+    for name, df in load_tables(spark, scratch_dir, "csv").items():
+        assert df.exceptAll(getattr(t, name)).count() == 0 and df.count() == getattr(t, name).count(), name
+
+
+def test_csv_with_reordered_columns_is_an_error(spark, scratch_dir):
+    df = load_tables(spark, data_dir("sf0.001")).shop_customers
+    df.select(*reversed(df.columns)).write.csv(f"{scratch_dir}/shop_customers.csv", header=True)
+    with pytest.raises(Exception, match="(?i)header"):
+        load_tables(spark, scratch_dir, "csv").shop_customers.collect()
+
+
+def test_unfinished_run_is_never_read(spark, scratch_dir):
+    marts.refresh_reporting_marts(spark, small_tables(spark), target=scratch_dir)
+    os.makedirs(f"{scratch_dir}/run=99999999T000000-half/fact_orders")
+    assert read_current(spark, scratch_dir, "fact_orders").count() == 8
+
+
+def test_repeated_order_in_an_export_is_merged_once(spark):
+    stored = small_tables(spark).shop_orders
+    later = stored.withColumn("order_delivered_customer_date", F.lit("2030-01-01").cast("timestamp"))
+    merged = maintenance.upsert_orders(stored, stored.union(later))
+    assert merged.count() == stored.count()
+    assert {r[0].year for r in merged.select("order_delivered_customer_date").collect()} == {2030}
+
+
+@pytest.mark.parametrize("query", [customers.cust_top20, customers.geo_city_top20, products.prod_top20_revenue, products.prod_top20_units])
+def test_top_lists_sort_within_tasks_only(spark, query):
+    plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
