@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions import calendar_days, dec2, divide, pct, to_dec
-from emporia.plans.facts import customer_rows, deliveries, latest_review_per_order
+from emporia.plans.facts import customer_rows, delivered_orders, deliveries, latest_review_per_order
 from emporia.sources.tables import tables_from
 
 ON_TIME, LATE = "On Time", "Late"
@@ -115,3 +115,30 @@ def ops_consistency(spark: SparkSession, source) -> DataFrame:
     return g.withColumn(
         "difference", F.col("valid_delivered_orders") - F.col("on_time_orders") - F.col("late_orders")
     )
+
+
+def seller_delivery_performance(spark: SparkSession, source) -> DataFrame:
+    """Per seller: delivered items and orders, days from shipping limit to carrier hand-over, late shares.
+
+    Item lines are summed per seller and order first, so that an order counts once
+    in the delivery share and a large seller enters partial sums only.
+    """
+    t = tables_from(spark, source)
+    dates = ["order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"]
+    lines = t.order_items.join(delivered_orders(t).select("order_id", *dates), "order_id")
+    carrier, delivered, estimated = map(F.col, dates)
+    per_order = lines.groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count(carrier).alias("handed"),
+        F.sum(calendar_days("shipping_limit_date", carrier)).alias("delay"),
+        F.count_if(carrier > F.col("shipping_limit_date")).alias("late_handed"),
+        F.max(delivered > estimated).alias("late"),
+    )
+    total = lambda c: to_dec(F.sum(c))
+    return per_order.groupBy("seller_id").agg(
+        F.sum("items").alias("delivered_items"),
+        F.count(F.lit(1)).alias("delivered_orders"),
+        dec2(divide(total("delay"), total("handed")), 10).alias("avg_handover_delay_days"),
+        pct(F.when(F.sum("handed") > 0, F.sum("late_handed")), F.sum("handed")).alias("late_handover_pct"),
+        pct(F.count_if("late"), F.count("late")).alias("late_delivery_pct"),
+    )

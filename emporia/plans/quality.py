@@ -368,3 +368,27 @@ def dq_money_preview(spark: SparkSession, source, n: int = 20) -> DataFrame:
         )
     )
     return items.unionByName(pays)
+
+
+def review_text_profile(spark: SparkSession, source) -> DataFrame:
+    """Per review score: share of reviews with a title, a message or either, and quartiles of message length.
+
+    Reviews are counted per score and length first; the quartiles come from those counts.
+    """
+    t = tables_from(spark, source)
+    written = lambda c: F.coalesce(F.col(c).rlike(r"[^ \t\n\r]"), F.lit(False))
+    title, message = written("review_comment_title"), written("review_comment_message")
+    length = F.when(message, F.length("review_comment_message"))
+    counts = t.reviews.groupBy("review_score", title.alias("title"), length.alias("length")).agg(F.count(F.lit(1)).alias("n"))
+    share = lambda rows: F.sum(F.when(rows, F.col("n")).otherwise(0)) * 100.0 / F.sum("n")
+    has_message = F.col("length").isNotNull()
+    quartile = lambda p: F.percentile("length", p, F.when(has_message, F.col("n")).otherwise(0))
+    return counts.groupBy("review_score").agg(
+        F.sum("n").alias("review_count"),
+        share(F.col("title")).alias("title_pct"),
+        share(has_message).alias("message_pct"),
+        share(F.col("title") | has_message).alias("any_text_pct"),
+        quartile(0.25).alias("length_q1"),
+        quartile(0.5).alias("length_median"),
+        quartile(0.75).alias("length_q3"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.functions import dec2, divide, money, money_per, month_index, pct, to_dec
-from emporia.plans.facts import STABLE_START, delivered_order_sales, delivered_orders
+from emporia.plans.facts import STABLE_START, delivered_order_sales, delivered_orders, item_totals
 from emporia.sources.tables import Tables, tables_from
 
 
@@ -209,3 +209,34 @@ def sales_aov(spark: SparkSession, source) -> DataFrame:
         F.sum("item_cents").alias("cents"), F.count(F.lit(1)).alias("orders")
     )
     return s.select(money_per("cents", "orders").alias("average_order_value"))
+
+
+def payments_by_type_monthly(spark: SparkSession, source) -> DataFrame:
+    """Per purchase month and payment type of delivered orders: payments, and what their orders paid and cost in all.
+
+    Payments and items are both summed per order before they meet.  An order paid
+    with two types counts in both rows' order totals.
+    """
+    t = tables_from(spark, source)
+    orders = delivered_orders(t).select("order_id", "order_month")
+    paid = t.payments.join(orders, "order_id").groupBy("order_id", "order_month", "payment_type").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("payment_value").alias("cents"), F.sum("payment_installments").alias("installments")
+    )
+    # A window over one order holds one row per payment type.
+    paid = paid.withColumn("order_cents", F.sum("cents").over(Window.partitionBy("order_id")))
+    sums = paid.join(item_totals(t), "order_id", "left").groupBy("order_month", "payment_type").agg(
+        F.sum("records").alias("payment_records"),
+        F.count(F.lit(1)).alias("paid_orders"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("cents", "installments", "order_cents", "item_cents")],
+    )
+    return sums.select(
+        "order_month",
+        "payment_type",
+        "payment_records",
+        "paid_orders",
+        money("cents").alias("payment_value"),
+        dec2(divide(to_dec("installments"), to_dec("payment_records")), 10).alias("avg_installments"),
+        money("order_cents").alias("order_payment_total"),
+        money("item_cents").alias("item_revenue"),
+        money(F.col("order_cents") - F.col("item_cents")).alias("difference"),
+    )
