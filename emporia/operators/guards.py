@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def require(df: DataFrame, condition: F.Column, message: str) -> DataFrame:
+def require(df: DataFrame, condition: F.Column, message: str | F.Column) -> DataFrame:
     """Rows of ``df``; the job fails with ``message`` on any row where ``condition`` is false."""
     return df.filter(F.when(condition, F.lit(True)).otherwise(F.raise_error(F.lit(message))))
 

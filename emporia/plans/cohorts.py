@@ -8,7 +8,7 @@ of orders; only the counting of active persons runs over the orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.functions import month_index
@@ -36,36 +36,45 @@ def cohort_assign(spark: SparkSession, source) -> DataFrame:
     return o.select("order_id", "customer_unique_id", "order_purchase_timestamp", "order_month", "cohort_month", "cohort_index")
 
 
+def cohort_activity(t: Tables) -> DataFrame:
+    """cohort_month, order_month, active_customers: persons by first month and by each month they ordered in.
+
+    A person is reduced to the set of months with an order, which is as short as
+    the calendar, so persons are counted without a distinct count per cell.
+    """
+    orders = delivered_person_orders(t).filter(F.col("customer_unique_id").isNotNull())
+    persons = orders.groupBy("customer_unique_id").agg(
+        F.min("order_month").alias("cohort_month"), F.collect_set("order_month").alias("months")
+    )
+    each = persons.select("cohort_month", F.explode("months").alias("order_month"))
+    return each.groupBy("cohort_month", "order_month").agg(F.count(F.lit(1)).alias("active_customers"))
+
+
 def cohort_grid(t: Tables, start: str = STABLE_START) -> DataFrame:
     """cohort_month, cohort_index, active_customers, cohort_size, observable for kept cohorts.
 
     observable: the offset is at most the months from the cohort to the last
-    order month of the data (that last month counts as observed).
+    order month of the data (that last month counts as observed).  The grid's
+    range, sizes and cells all come from one row per cohort.
     """
-    o = cohort_orders(t)
-    bounds = o.agg(F.max("cohort_index").alias("__m"), F.max("order_month").alias("__last"))
-    kept = o.filter(F.col("cohort_month") >= F.lit(start).cast("date"))
-    active = kept.groupBy("cohort_month", "cohort_index").agg(
-        F.countDistinct("customer_unique_id").alias("active_customers")
+    offset = (month_index("order_month") - month_index("cohort_month")).cast("int")
+    cohorts = cohort_activity(t).groupBy("cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct(offset, "active_customers"))).alias("active"),
+        F.max(offset).alias("reach"),
+        F.max(month_index("order_month")).alias("last"),
     )
-    cohorts = kept.select("cohort_month").distinct()
-    grid = cohorts.crossJoin(F.broadcast(bounds)).select(
+    all_cohorts = Window.partitionBy()
+    kept = cohorts.withColumns(
+        {"reach": F.max("reach").over(all_cohorts), "last": F.max("last").over(all_cohorts)}
+    ).filter(F.col("cohort_month") >= F.lit(start).cast("date"))
+    cells = kept.withColumn("cohort_index", F.explode(F.sequence(F.lit(0), F.col("reach"))))
+    persons = lambda index: F.coalesce(F.try_element_at("active", index), F.lit(0)).cast("bigint")
+    return cells.select(
         "cohort_month",
-        F.explode(F.sequence(F.lit(0), F.col("__m"))).alias("cohort_index"),
-        (month_index("__last") - month_index("cohort_month")).alias("__span"),
-    )
-    cells = grid.join(active, ["cohort_month", "cohort_index"], "left").withColumn(
-        "active_customers", F.coalesce("active_customers", F.lit(0)).cast("bigint")
-    )
-    sizes = active.filter(F.col("cohort_index") == 0).select(
-        "cohort_month", F.col("active_customers").alias("cohort_size")
-    )
-    return cells.join(sizes, "cohort_month", "left").select(
-        "cohort_month",
-        F.col("cohort_index").cast("int"),
-        "active_customers",
-        F.coalesce("cohort_size", F.lit(0)).cast("bigint").alias("cohort_size"),
-        (F.col("cohort_index") <= F.col("__span")).alias("observable"),
+        "cohort_index",
+        persons(F.col("cohort_index")).alias("active_customers"),
+        persons(F.lit(0)).alias("cohort_size"),
+        (F.col("cohort_index") <= F.col("last") - month_index("cohort_month")).alias("observable"),
     )
 
 

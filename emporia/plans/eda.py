@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.functions import amount, calendar_days, dec2, money
-from emporia.operators.reduce import interpolated_quantiles
 from emporia.plans.facts import STABLE_START, delivered_item_lines, delivered_orders, latest_review_per_order
 from emporia.sources.tables import Tables, tables_from
 
@@ -24,6 +23,7 @@ FRAME_COLUMNS = [
     "price",
     "freight_value",
 ]
+MONEY = ("price", "freight_value")
 
 
 def sales_frame(t: Tables, with_category: bool = True) -> DataFrame:
@@ -91,26 +91,22 @@ def eda_profile(spark: SparkSession, source) -> DataFrame:
         F.sum("n").alias("non_null_count"),
         F.count(F.lit(1)).alias("distinct_count"),
         F.max_by("value", F.struct("n", F.col("value"))).alias("most_frequent"),
+        F.percentile(F.when(F.col("column_name").isin(*MONEY), F.col("value").try_cast("double")), [0.25, 0.5, 0.75], F.col("n")).alias("__q"),
     )
     names = f.sparkSession.createDataFrame([(c, i) for i, c in enumerate(FRAME_COLUMNS)], "column_name string, pos int")
     numeric = []
-    for c in ("price", "freight_value"):
-        q = interpolated_quantiles(F.col(c), [0.25, 0.5, 0.75])
+    for c in MONEY:
         numeric.append(
             f.agg(
                 F.avg(F.col(c).cast("double")).alias("mean"),
                 F.stddev_samp(F.col(c).cast("double")).alias("std"),
                 F.min(F.col(c)).cast("double").alias("min"),
-                q.alias("__q"),
                 F.max(F.col(c)).cast("double").alias("max"),
             ).select(
                 F.lit(c).alias("column_name"),
                 "mean",
                 "std",
                 "min",
-                F.col("__q")[0].alias("q1"),
-                F.col("__q")[1].alias("median"),
-                F.col("__q")[2].alias("q3"),
                 "max",
             )
         )
@@ -124,9 +120,9 @@ def eda_profile(spark: SparkSession, source) -> DataFrame:
         "mean",
         "std",
         "min",
-        "q1",
-        "median",
-        "q3",
+        F.col("__q")[0].alias("q1"),
+        F.col("__q")[1].alias("median"),
+        F.col("__q")[2].alias("q3"),
         "max",
     )
 

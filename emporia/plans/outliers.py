@@ -1,9 +1,10 @@
 """IQR outlier audit of item price, freight and delivery time, and the delivery drill-downs.
 
-Quartiles are exact, interpolated at position p*(n-1) over the valid values
-(``percentile`` keeps one counter per distinct value: cents and days, not
-rows).  The fences are a one-row aggregate broadcast to every row, so
-flagging is a map-only pass.  Nothing is removed: rows are flagged.
+Rows are first counted per distinct value (cents, days), for all columns of a
+table in one pass.  The exact quartiles, interpolated at position p*(n-1) over
+the valid values, and all totals follow from these counts.  The fences are
+broadcast to every row, so flagging is a map-only pass.  Nothing is removed:
+rows are flagged.
 """
 
 from __future__ import annotations
@@ -21,23 +22,42 @@ from emporia.sources.tables import Tables, tables_from
 PRICE, FREIGHT, DAYS = "Product price", "Freight value", "Delivery days"
 
 
-def iqr_fences(df: DataFrame, value: str, valid: F.Column, metric: str) -> DataFrame:
-    """One row: counts of valid, missing and rule-invalid values, quartiles and fences.
+def value_counts(df: DataFrame, measures: list[tuple[str, str, F.Column]]) -> DataFrame:
+    """metric, value, valid, n: rows of ``df`` per distinct value of each measure (metric, column, validity)."""
+    values = F.array(
+        *[
+            F.struct(F.lit(metric).alias("metric"), F.col(c).cast("double").alias("value"), valid.alias("valid"))
+            for metric, c, valid in measures
+        ]
+    )
+    return df.select(F.inline(values)).groupBy("metric", "value", "valid").agg(F.count(F.lit(1)).alias("n"))
 
-    No valid value at all makes the job fail.
+
+def fences_of(counts: DataFrame, metrics: list[str]) -> DataFrame:
+    """Per metric: counts of valid, missing and rule-invalid values, quartiles and fences.
+
+    A metric without any valid value makes the job fail.
     """
-    v = F.col(value)
-    q = interpolated_quantiles(F.when(valid, v.cast("double")), [0.25, 0.75])
-    stats = df.agg(
-        F.count_if(valid).alias("valid_observations"),
-        F.count_if(v.isNull()).alias("missing_values"),
-        F.count_if(v.isNotNull() & ~valid).alias("rule_invalid_values"),
-        q.alias("__q"),
+    valid, value, n = F.col("valid"), F.col("value"), F.col("n")
+
+    def figures(metric: str) -> F.Column:
+        own = F.col("metric") == metric
+        rows = lambda which: F.coalesce(F.sum(F.when(own & which, n)), F.lit(0))
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            rows(valid).alias("valid_observations"),
+            rows(value.isNull()).alias("missing_values"),
+            rows(value.isNotNull() & ~valid).alias("rule_invalid_values"),
+            F.percentile(F.when(own & valid, value), [0.25, 0.75], n).alias("__q"),
+        )
+
+    stats = counts.agg(F.array(*map(figures, metrics)).alias("__all")).select(F.inline("__all"))
+    stats = require(
+        stats, F.col("valid_observations") > 0, F.concat(F.lit("IQR audit: no valid value for "), F.col("metric"))
     )
-    stats = require(stats, F.col("valid_observations") > 0, f"IQR audit: no valid value for {metric}")
     iqr = F.col("__q")[1] - F.col("__q")[0]
     return stats.select(
-        F.lit(metric).alias("metric"),
+        "metric",
         "valid_observations",
         "missing_values",
         "rule_invalid_values",
@@ -49,6 +69,11 @@ def iqr_fences(df: DataFrame, value: str, valid: F.Column, metric: str) -> DataF
     )
 
 
+def iqr_fences(df: DataFrame, value: str, valid: F.Column, metric: str) -> DataFrame:
+    """The fences of one column of ``df``, as one row."""
+    return fences_of(value_counts(df, [(metric, value, valid)]), [metric])
+
+
 def flag(df: DataFrame, value: str, valid: F.Column, fences: DataFrame, out: str) -> DataFrame:
     """Add boolean ``out``: valid and strictly outside the fences."""
     f = fences.select(F.col("lower_bound").alias(f"__lo_{out}"), F.col("upper_bound").alias(f"__hi_{out}"))
@@ -97,30 +122,38 @@ def flagged_deliveries(t: Tables) -> DataFrame:
     return flag(d, "delivery_days", days_valid(), fences, "is_iqr_outlier")
 
 
+def item_measures() -> list[tuple[str, str, F.Column]]:
+    return [(PRICE, "price", price_valid()), (FREIGHT, "freight_value", freight_valid())]
+
+
 def flagged_items(t: Tables) -> DataFrame:
     i = items(t)
-    i = flag(i, "price", price_valid(), iqr_fences(i, "price", price_valid(), PRICE), "price_outlier")
-    return flag(i, "freight_value", freight_valid(), iqr_fences(i, "freight_value", freight_valid(), FREIGHT), "freight_outlier")
+    fences = fences_of(value_counts(i, item_measures()), [PRICE, FREIGHT])
+    i = flag(i, "price", price_valid(), fences.filter(F.col("metric") == PRICE), "price_outlier")
+    return flag(i, "freight_value", freight_valid(), fences.filter(F.col("metric") == FREIGHT), "freight_outlier")
+
+
+def judged_counts(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The fences of price, freight and delivery days, and the value counts beside their bounds."""
+    counts = value_counts(items(t), item_measures()).union(
+        value_counts(delivery_frame(t), [(DAYS, "delivery_days", days_valid())])
+    )
+    fences = fences_of(counts, [PRICE, FREIGHT, DAYS])
+    return fences, counts.join(F.broadcast(fences.select("metric", "lower_bound", "upper_bound")), "metric")
+
+
+def rows_where(condition: F.Column) -> F.Column:
+    return F.coalesce(F.sum(F.when(F.col("valid") & condition, F.col("n"))), F.lit(0))
 
 
 def iqr_summary(spark: SparkSession, source) -> DataFrame:
     """Valid, missing and invalid counts, quartiles, fences and candidates for price, freight, days."""
-    t = tables_from(spark, source)
-    i, d = items(t), delivery_frame(t)
-    rows = []
-    for df, value, valid, metric in (
-        (i, "price", price_valid(), PRICE),
-        (i, "freight_value", freight_valid(), FREIGHT),
-        (d, "delivery_days", days_valid(), DAYS),
-    ):
-        fences = iqr_fences(df, value, valid, metric)
-        cands = flag(df, value, valid, fences, "__c").agg(F.count_if("__c").alias("outlier_candidates"))
-        rows.append(
-            fences.crossJoin(cands).withColumn(
-                "outlier_rate_pct", F.col("outlier_candidates") * 100.0 / F.col("valid_observations")
-            )
-        )
-    return union_all(rows)
+    fences, judged = judged_counts(tables_from(spark, source))
+    outside = (F.col("value") < F.col("lower_bound")) | (F.col("value") > F.col("upper_bound"))
+    candidates = judged.groupBy("metric").agg(rows_where(outside).alias("outlier_candidates"))
+    return fences.join(candidates, "metric").withColumn(
+        "outlier_rate_pct", F.col("outlier_candidates") * 100.0 / F.col("valid_observations")
+    )
 
 
 def iqr_flag_items(spark: SparkSession, source) -> DataFrame:
@@ -157,29 +190,14 @@ def iqr_top10(spark: SparkSession, source, n: int = 10) -> DataFrame:
 
 def iqr_sides(spark: SparkSession, source) -> DataFrame:
     """Candidates by side: high prices, low and high freights, long deliveries."""
-    t = tables_from(spark, source)
-    i, d = items(t), delivery_frame(t)
-    pf = iqr_fences(i, "price", price_valid(), PRICE).select(F.col("upper_bound").alias("p_hi"))
-    ff = iqr_fences(i, "freight_value", freight_valid(), FREIGHT).select(
-        F.col("lower_bound").alias("f_lo"), F.col("upper_bound").alias("f_hi")
-    )
-    df_ = iqr_fences(d, "delivery_days", days_valid(), DAYS).select(F.col("upper_bound").alias("d_hi"))
-    item_counts = i.crossJoin(F.broadcast(pf.crossJoin(ff))).agg(
-        F.count_if(price_valid() & (F.col("price").cast("double") > F.col("p_hi"))).alias("price_high"),
-        F.count_if(freight_valid() & (F.col("freight_value").cast("double") < F.col("f_lo"))).alias("freight_low"),
-        F.count_if(freight_valid() & (F.col("freight_value").cast("double") > F.col("f_hi"))).alias("freight_high"),
-    )
-    day_counts = d.crossJoin(F.broadcast(df_)).agg(
-        F.count_if(days_valid() & (F.col("delivery_days") > F.col("d_hi"))).alias("delivery_high")
-    )
-    both = item_counts.crossJoin(day_counts)
-    pairs = F.array(
-        *[
-            F.struct(F.lit(c).alias("check_name"), F.col(c).alias("candidate_count"))
-            for c in ("price_high", "freight_low", "freight_high", "delivery_high")
-        ]
-    )
-    return both.select(F.inline(pairs))
+    _, judged = judged_counts(tables_from(spark, source))
+    low, high = F.col("value") < F.col("lower_bound"), F.col("value") > F.col("upper_bound")
+    sides = {"price_high": (PRICE, high), "freight_low": (FREIGHT, low), "freight_high": (FREIGHT, high), "delivery_high": (DAYS, high)}
+    totals = [
+        F.struct(F.lit(name).alias("check_name"), rows_where((F.col("metric") == metric) & beyond).alias("candidate_count"))
+        for name, (metric, beyond) in sides.items()
+    ]
+    return judged.agg(F.array(*totals).alias("__sides")).select(F.inline("__sides"))
 
 
 def _with_estimate(t: Tables) -> DataFrame:

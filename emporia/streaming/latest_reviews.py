@@ -32,12 +32,14 @@ def start_latest_reviews(
     store, result = f"{folder}/updates", f"{folder}/result"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).cast("int"))
+        # Kept for this call, as the batch is read twice and each reading would run the stateful plan again.
+        updates = batch.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).cast("int")).persist()
         overwrite_partitions(updates.withColumn("batch_id", F.lit(batch_id)), store, ["bucket", "batch_id"])
         touched = updates.select("bucket").distinct()
         stored = batch.sparkSession.read.parquet(store).join(F.broadcast(touched), "bucket", "left_semi")
         rebuilt = latest_per_key(stored, "order_id", ORDER, KEEP + ["bucket"])
         overwrite_partitions(rebuilt, result, ["bucket"])
+        updates.unpersist()
 
     writer = best.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

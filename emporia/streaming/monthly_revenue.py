@@ -52,13 +52,15 @@ def start_monthly_revenue(
     store, result = f"{folder}/contributions", f"{folder}/result"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        contrib = batch.groupBy("order_month", "order_id", "customer_unique_id").agg(F.sum("price").alias("cents"))
+        # Kept for this call, as the batch is read twice and each reading would run the stateful plan again.
+        contrib = batch.groupBy("order_month", "order_id", "customer_unique_id").agg(F.sum("price").alias("cents")).persist()
         overwrite_partitions(contrib.withColumn("batch_id", F.lit(batch_id)), store, ["order_month", "batch_id"])
         touched = contrib.select("order_month").distinct()
         recomputed = _month_rows(
             batch.sparkSession.read.parquet(store).join(F.broadcast(touched), "order_month", "left_semi")
         )
         overwrite_partitions(recomputed, result, ["order_month"])
+        contrib.unpersist()
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

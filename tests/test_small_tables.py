@@ -7,8 +7,8 @@ from decimal import Decimal as D
 
 import pytest
 
-from emporia.plans import clean, cohorts, customers, facts, operations, outliers, products, quality, sales
-from tests.fixtures import small_tables
+from emporia.plans import clean, cohorts, customers, eda, facts, maintenance, marts, operations, outliers, products, quality, sales
+from tests.fixtures import ORDERS, small_tables
 
 
 @pytest.fixture(scope="module")
@@ -173,3 +173,35 @@ def test_cohort_observed_zero_and_masked(spark):
     assert [got[(jan, i)] for i in range(4)] == [100.0, 0.0, 0.0, None]
     avg = dict(rows(cohorts.retention_average(spark, tt)))
     assert avg == {1: 0.0, 2: 0.0, 3: None}
+
+
+def test_dashboard_slicers(spark, t):
+    # Category "bed" is product p1: 58.90 in o1 and 20.00 in o2, both bought from state SA in January.
+    assert rows(marts.dashboard_kpis(spark, t, category="bed")) == [(D("78.90"), 2, 2, D("39.45"))]
+    assert rows(marts.dashboard_kpis(spark, t, state="SA", date_from="2017-01-11")) == [(D("80.00"), 2, 2, D("40.00"))]
+    assert rows(marts.dashboard_kpis(spark, t, category="bed", state="SB")) == [(D("0.00"), 0, 0, None)]
+    assert rows(marts.dashboard_monthly(spark, t, state="SA", date_to="2017-01-31")) == [(dt.date(2017, 1, 1), D("88.90"), 2)]
+    assert rows(marts.dashboard_top10_states(spark, t, category="bed", date_from="2017-01-20")) == [("SA", D("20.00"), 1)]
+    assert rows(marts.dashboard_top10_categories(spark, t, category="bed", date_to="2017-01-20")) == [("bed", D("78.90"), 2)]
+    # o2 came on the day of purchase, o3 after 24 days and late; their latest scores are 4 and 1.
+    assert rows(marts.dashboard_delivery(spark, t, state="SA", date_from="2017-01-20")) == [(2, D("50.00"), D("12"), D("2.5"))]
+
+
+def test_profile_of_the_sales_frame(spark, t):
+    got = {r["column_name"]: r for r in eda.eda_profile(spark, t).collect()}
+    # Prices of the frame: 10.00, 15.00, 20.00, 58.90, 60.00.
+    price = got["price"]
+    assert (price["non_null_count"], price["distinct_count"]) == (5, 5)
+    assert (price["min"], price["q1"], price["median"], price["q3"], price["max"]) == (10.0, 15.0, 20.0, 58.9, 60.0)
+    assert price["mean"] == pytest.approx(32.78)
+    assert got["customer_unique_id"]["most_frequent"] == "u1" and got["customer_unique_id"]["median"] is None
+
+
+def test_repeated_orders_in_an_export_are_merged_once(spark, t):
+    shipped = next(o for o in ORDERS if o[0] == "o5")
+    delivered = (*shipped[:2], "delivered", *shipped[3:6], "2017-04-09 10:00", shipped[7])
+    export = small_tables(spark, shop_orders=[shipped, delivered, shipped]).shop_orders
+    merged = maintenance.upsert_orders(t.shop_orders, export)
+    assert merged.count() == len(ORDERS)
+    got = merged.filter("order_id = 'o5'").select("order_status", "change").collect()
+    assert [tuple(r) for r in got] == [("delivered", "updated")]
