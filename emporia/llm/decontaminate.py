@@ -8,9 +8,9 @@ the words are marked.  One pass finds every occurrence of every window, with
 work in proportion to the document's length, however many items there are.
 
 Items of up to ``block_words`` words share one automaton, which is built inside
-the tasks from a broadcast list of that bounded size; more items are taken in
-several passes.  Null or empty texts have no words.  Items without words match
-nothing, and repeated items count once.
+the tasks from a broadcast list of that bounded size and takes about 0.7 KB for a
+word; more items are taken in several passes.  Null or empty texts have no words.
+Items without words match nothing, and repeated items count once.
 """
 
 from __future__ import annotations
@@ -156,7 +156,7 @@ def item_blocks(items: DataFrame, block_words: int) -> DataFrame:
     return one.withColumns({"words": words, "group": group}).withColumn("block", part).select("block", "item", "text")
 
 
-def mark_items(docs: DataFrame, items: DataFrame, window: int = 13, block_words: int = 4_000_000) -> DataFrame:
+def mark_items(docs: DataFrame, items: DataFrame, window: int = 13, block_words: int = 500_000) -> DataFrame:
     """``docs`` with ``n_words``, ``hit_spans`` (array of word ranges) and ``hit_items`` (sorted distinct ids)."""
     spark = docs.sparkSession
     blocks = materialize(item_blocks(items, block_words))

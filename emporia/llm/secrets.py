@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -74,11 +76,13 @@ def find_spans(text: str, meter: NoveltyMeter, novelty: float, context_chars: in
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if any(w in lower for w in SENSITIVE_WORDS):
-        known = sorted((s, e) for s, _, e in spans)
+        known = sorted(spans)
+        starts, reach = [s for s, _, _ in known], list(accumulate((e for _, _, e in known), max))
         for m in SENSITIVE.finditer(text):
             start, end = m.span(1)
             value = m[1]
-            if any(s < end and start < e for s, e in known):
+            before = bisect_left(starts, end)
+            if before and reach[before - 1] > start:  # part of a span that is reported anyway
                 continue
             # Words and names lack digits or letters; a secret mixes them.
             if not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):

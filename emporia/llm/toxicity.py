@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pyarrow as pa
@@ -67,7 +68,7 @@ class Lexicon:
         hits = [i for i, w in enumerate(words) if w in weights]
         strong = [i for i in hits if weights[words[i]] > 2]
         you = [i for i, w in enumerate(words) if w in SECOND_PERSON] if strong else []
-        near = sum(any(abs(i - j) <= 5 for j in you) for i in strong)
+        near = sum(bisect_left(you, i - 5) < bisect_right(you, i + 5) for i in strong)
         letters = sum(map(len, words))
         return [
             max(weights.values(), default=0.0),
