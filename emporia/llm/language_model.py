@@ -199,7 +199,7 @@ def build_filter(training: DataFrame, known: np.ndarray, tokens: int, max_filter
 def score_texts(
     docs: DataFrame,
     training: Column,
-    common_words: int = 1_000_000,
+    common_words: int = 1 << 17,
     pair_words: int = 1 << 15,
     strength: float = 50.0,
     max_filter_bytes: int = 1 << 27,
