@@ -1,22 +1,30 @@
 """Scoring texts with a bigram language model held in a log-frequency Bloom filter.
 
-Word counts are exact.  Counts of word pairs would not fit into every worker, so
-they are rounded to powers of two and put into a Bloom filter: a pair of level q is
-stored as the q members (pair, 1) to (pair, q).  A count is read back by asking for
-(pair, 1), (pair, 2) and so on until one is missing.  The filter grows with the
-training text up to ``max_filter_bytes``; beyond that, wrongly found pairs become
-more frequent, which is the price of a filter that always fits.
+Word counts are exact.  The pairs of all words are counted too; their counts are
+rounded down to steps that grow by about the square root of two, and put into a
+Bloom filter: a pair at step q is stored as the q members (pair, 1) to (pair, q).
+A count is read back by asking for (pair, 1), (pair, 2) and so on until one is missing.
+
+The filter is cut into parts by the pairs' hashes, about one for every ``PART_TOKENS``
+tokens of training text.  Each part gets ``MEMBER_BITS`` bits for every member it
+really holds, so that one question in a thousand is wrongly answered with yes,
+whatever the size of the text.  No machine holds the whole filter: the questions
+are sent to the parts.
 
 A word's probability mixes the pair's count with the word's own frequency:
-(pair + strength * single) / (count of the word before + strength).  Pairs are kept
-for the ``pair_words`` most frequent words; others rest on single words.
+(pair + strength * single) / (count of the word before + strength).  Its logarithm
+is that of ``single``, plus a term of the word before, plus a gain where the pair is
+known; these are summed apart.
 
 The counts of the ``common_words`` most frequent words are broadcast, those of all
-other words are joined.  A null or empty text is one end token.
+other words are joined.  Pairs that make up more than one in ``COMMON_PAIRS`` tokens
+are broadcast with their exact counts.  A null or empty text is one end token.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -29,7 +37,10 @@ from emporia.operators.lineage import materialize
 
 END = b"\n"  # no word holds a line break
 PROBES = 4
-BLOCK_BITS = 1 << 20
+MEMBER_BITS = 20
+PART_TOKENS = 1 << 19
+COMMON_PAIRS = 1 << 20
+STEPS = np.unique(np.round(2.0 ** (np.arange(120) / 2)).astype(np.int64))  # 1, 2, 3, 4, 6, 8, 11, 16 ...
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -120,90 +131,96 @@ def pair_keys(hashes: np.ndarray, numbers: np.ndarray, starts: np.ndarray) -> np
     return key * MIX_B
 
 
-class PairFilter:
-    """The log-frequency Bloom filter, in blocks so that each can be filled by one task."""
-
-    def __init__(self, blocks: int, bits: np.ndarray | None = None):
-        self.blocks, self.bits = blocks, bits
-
-    def block(self, keys: np.ndarray) -> np.ndarray:
-        return (keys >> np.uint64(40)) % np.uint64(self.blocks)
-
-    @staticmethod
-    def places(keys: np.ndarray, level: int) -> np.ndarray:
-        """The bits inside a key's block that stand for (key, level), one row per probe."""
-        x = (keys + np.uint64(level * int(MIX_A) % (1 << 64))) * MIX_B
-        x ^= x >> np.uint64(29)
-        step = (x >> np.uint64(32)) | np.uint64(1)
-        return np.stack([(x + np.uint64(i) * step) % np.uint64(BLOCK_BITS) for i in range(PROBES)])
-
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The stored level of every key, by repeated questions; 0 for unknown keys."""
-        found = np.zeros(len(keys), dtype=np.int64)
-        asked = np.arange(len(keys))
-        base = self.block(keys) * np.uint64(BLOCK_BITS)
-        level = 1
-        while len(asked) and level < 64:
-            at = self.places(keys[asked], level) + base[asked]
-            there = ((self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
-            asked = asked[there]
-            found[asked] = level
-            level += 1
-        return found
-
-
-def build_filter(training: DataFrame, known: np.ndarray, tokens: int, max_filter_bytes: int) -> PairFilter:
-    """Counts the pairs of ``known`` words and stores their levels; about two bits for each token of the text."""
-    blocks = int(min(max(1, 2 * tokens // BLOCK_BITS), max(1, max_filter_bytes * 8 // BLOCK_BITS)))
-    pairs = PairFilter(blocks)
-    words = training.sparkSession.sparkContext.broadcast(known)
+def by_part(parts: int, keys: np.ndarray, **columns: np.ndarray):
+    """Yields a batch with one row for each part of the filter: the bytes of its ``keys`` and of the columns beside them."""
+    if len(keys):
+        part = (keys.view(np.uint64) >> np.uint64(40)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        numbers, starts = np.unique(part[order], return_index=True)
+        ends = np.append(starts[1:], len(keys))
+        cut = lambda values: pa.array([values[s:e].tobytes() for s, e in zip(starts, ends)], type=pa.binary())
+        columns = {"pairs": keys, **columns}
+        yield pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int64)), *[cut(c[order]) for c in columns.values()]], names=["part", *columns])
+
+
+def same_part(batches):
+    """Yields (part, rows) for every run of rows of one part."""
+    for batch in batches:
+        part = batch.column("part").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+        for start, end in zip(edges, edges[1:]):
+            if end > start:
+                yield int(part[start]), batch.slice(start, end - start)
+
+
+def unpacked(batches: list, column: str, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(x for b in batches for x in b.column(column).to_pylist()), dtype=dtype)
+
+
+def places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
+    """The bits, of ``size``, that stand for (key, level), one row per probe."""
+    x = (keys + np.uint64(level * int(MIX_A) % (1 << 64))) * MIX_B
+    x ^= x >> np.uint64(29)
+    step = (x >> np.uint64(32)) | np.uint64(1)
+    return np.stack([(x + np.uint64(i) * step) % np.uint64(size) for i in range(PROBES)])
+
+
+def filled(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The Bloom filter of distinct pairs with their counts, in bytes."""
+    levels = np.searchsorted(STEPS, counts, side="right")
+    bits = np.zeros(-(-int(levels.sum()) * MEMBER_BITS // 8) * 8, dtype=bool)
+    for level in range(1, int(levels.max()) + 1):
+        bits[places(keys[levels >= level], level, len(bits))] = True
+    return np.packbits(bits, bitorder="little")
+
+
+def stored_counts(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The count of every key, rounded down to a step, by repeated questions; 0 for unknown keys."""
+    found = np.zeros(len(keys), dtype=np.int64)
+    asked = np.arange(len(keys))
+    for level, step in enumerate(STEPS, 1):
+        at = places(keys[asked], level, 8 * len(bits))
+        asked = asked[((bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)]
+        if not len(asked):
+            break
+        found[asked] = step
+    return found
+
+
+def build_filter(training: DataFrame, tokens: int, parts: int) -> DataFrame:
+    """(part, bits, pairs, counts): the filter of all pairs in the texts, and the exact counts of the most common ones."""
 
     def count(batches):
         tally = Tally()
+        packed = lambda tallied: (x for t in tallied for x in by_part(parts, t.column("h").to_numpy(), counts=t.column("c").to_numpy()))
         for batch in batches:
             for _, hashes, numbers, starts in hashed_tokens(batch.column("text").to_pylist()):
-                member = look_up(hashes, words.value, np.ones(len(words.value), dtype=np.int64)).astype(bool)[numbers]
-                both = member & np.roll(member, 1)
-                both[starts] = member[starts]
-                keys, counts = np.unique(pair_keys(hashes, numbers, starts)[both], return_counts=True)
-                yield from with_block(tally.add(keys.view(np.int64), counts))
-        yield from with_block(tally.rest())
-
-    def with_block(batches):
-        for b in batches:
-            block = pairs.block(b.column("h").to_numpy().view(np.uint64)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(block), *b.columns], names=["block", "h", "c"])
+                keys, counts = np.unique(pair_keys(hashes, numbers, starts), return_counts=True)
+                yield from packed(tally.add(keys.view(np.int64), counts))
+        yield from packed(tally.rest())
 
     def fill(batches):
-        filled: dict[int, np.ndarray] = {}
-        for batch in batches:
-            block, keys, counts = (batch.column(c).to_numpy() for c in ("block", "h", "c"))
-            levels = np.floor(np.log2(counts)).astype(np.int64) + 1
-            for number in np.unique(block):
-                bits = filled.setdefault(int(number), np.zeros(BLOCK_BITS, dtype=bool))
-                own = block == number
-                for level in range(1, int(levels[own].max()) + 1):
-                    bits[PairFilter.places(keys[own & (levels >= level)].view(np.uint64), level)] = True
-        for number, bits in filled.items():
-            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([np.packbits(bits, bitorder="little").tobytes()])], names=["block", "bits"])
-
-    counted = training.select("text").mapInArrow(count, "block long, h long, c long")
-    summed = counted.repartition("block").groupBy("block", "h").agg(F.sum("c").alias("c"))
-    pairs.bits = np.zeros(blocks * BLOCK_BITS // 8, dtype=np.uint8)
-    for row in summed.mapInArrow(fill, "block long, bits binary").toLocalIterator():
-        at = row["block"] * BLOCK_BITS // 8
-        pairs.bits[at : at + BLOCK_BITS // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return pairs
-
-
-def score_texts(
-    docs: DataFrame,
-    training: Column,
-    common_words: int = 1 << 17,
-    pair_words: int = 1 << 15,
-    strength: float = 50.0,
-    max_filter_bytes: int = 1 << 27,
-) -> DataFrame:
+        for part, rows in groupby(same_part(batches), key=lambda x: x[0]):
+            rows = [b for _, b in rows]
+            keys, numbers = np.unique(unpacked(rows, "pairs", np.uint64), return_inverse=True)
+            counts = np.bincount(numbers, unpacked(rows, "counts", np.int64)).astype(np.int64)
+            common = counts > tokens / COMMON_PAIRS
+            values = [filled(keys, counts), keys[common], counts[common]]
+            yield pa.RecordBatch.from_arrays([pa.array([part]), *[pa.array([v.tobytes()], type=pa.binary()) for v in values]], names=["part", "bits", "pairs", "counts"])
+
+    counted = training.select("text").mapInArrow(count, "part long, pairs binary, counts binary")
+    return materialize(counted.repartition("part").sortWithinPartitions("part").mapInArrow(fill, "part long, bits binary, pairs binary, counts binary"))
+
+
+def common_pairs(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys (sorted) and counts of the most common pairs, fewer than ``COMMON_PAIRS``."""
+    rows = pairs.where(F.length("pairs") > 0).select("pairs", "counts").collect()
+    keys, counts = (np.frombuffer(b"".join(r[c] for r in rows), dtype=np.int64) for c in ("pairs", "counts"))
+    order = np.argsort(keys)
+    return keys[order], counts[order]
+
+
+def score_texts(docs: DataFrame, training: Column, common_words: int = 1 << 17, strength: float = 50.0) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score for every row of ``docs`` (doc_id, text).
 
     The model learns from the rows where ``training`` holds.  ``base_score`` uses
@@ -216,65 +233,99 @@ def score_texts(
     tokens, vocabulary = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     common = most_frequent(counts, common_words)
     least = int(common[1].min()) if len(common[1]) else np.iinfo(np.int64).max
-    top = np.sort(common[0][np.argsort(-common[1], kind="stable")[:pair_words]])
-    shared = sc.broadcast((common, top, build_filter(chosen, top, tokens, max_filter_bytes)))
-    log_total = float(np.log10(tokens + vocabulary + 1))
+    parts = 1 + tokens // PART_TOKENS
+    pairs = build_filter(chosen, tokens, parts)
+    shared = sc.broadcast((common, common_pairs(pairs)))
+    total = float(tokens + vocabulary + 1)
+    log_total = float(np.log10(total))
+
+    def gain(seen, own):
+        return np.log10(1 + seen * total / ((own + 1) * strength))
 
     def run(batches):
-        (known, known_counts), top, pairs = shared.value
-        end_count = int(look_up(np.array([xxhash.xxh64_intdigest(END)], dtype=np.uint64).view(np.int64), known, known_counts)[0])
+        words, frequent = shared.value
         for batch in batches:
-            sizes, found, base, extra, rare = [], [], [], [], []
+            sums, rare, rare_pairs, lengths = [], [], [], []
             for _, hashes, numbers, starts in hashed_tokens(batch.column("text").to_pylist()):
-                count = look_up(hashes, known, known_counts)
-                own = count[numbers]
-                before = np.roll(own, 1)
-                before[starts] = end_count
-                paired = look_up(hashes, top, np.ones(len(top), dtype=np.int64)).astype(bool)[numbers]
-                after = np.roll(paired, 1)
-                after[starts] = True
-                both = np.flatnonzero(paired & after)
-                seen = np.zeros(len(numbers))
-                level = pairs.levels(pair_keys(hashes, numbers, starts)[both])
-                # A level stands for the counts from a power of two up to the next.
-                seen[both] = np.where(level > 1, 1.4 * 2.0 ** (level - 1), level)
-                single = (own + 1) / 10**log_total
-                mixed = np.where(after, (seen / single + strength) / (np.maximum(before, seen) + strength), 1.0)
+                own = look_up(hashes, *words)[numbers]
+                keys = pair_keys(hashes, numbers, starts).view(np.int64)
                 each = np.diff(np.append(starts, len(numbers)))
-                sizes.append(each)
-                found.append(np.add.reduceat((own > 0).astype(np.int64), starts))
-                base.append(np.add.reduceat(np.log10(own + 1.0), starts) - each * log_total)
-                extra.append(np.add.reduceat(np.log10(mixed), starts))
                 missing = own == 0
-                ends = np.cumsum(np.add.reduceat(missing.astype(np.int64), starts))
-                rare += np.split(hashes[numbers[missing]], ends[:-1])
-            offsets = np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)
-            flat = np.concatenate(rare) if rare else np.empty(0, dtype=np.int64)
-            join = lambda parts: pa.array(np.concatenate(parts)) if parts else pa.array([], type=pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("key"), join(sizes), join(found), join(base), join(extra), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                names=["doc_id", "key", "n_tokens", "n_common", "common_score", "extra", "rare"],
-            )
+                add = lambda values: np.add.reduceat(values, starts)
+                seen = np.where(missing, 0, look_up(keys, *frequent))
+                # Every token of a text, its end included, stands before exactly one other.
+                context = np.log10(strength / (own + strength))
+                sums.append((each, add((~missing).astype(np.int64)), add(np.log10(own + 1.0)) - each * log_total, add(context + gain(seen, own))))
+                lengths.append(add(missing.astype(np.int64)))
+                rare.append(hashes[numbers[missing]])
+                rare_pairs.append(keys[missing])
+            if sums:
+                offsets = pa.array(np.append(0, np.cumsum(np.concatenate(lengths))).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x))) for x in (rare, rare_pairs)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), batch.column("key"), *[pa.array(np.concatenate(x)) for x in zip(*sums)], *lists],
+                    names=["doc_id", "key", "n_tokens", "n_common", "common_score", "common_extra", "h", "pair"],
+                )
+
+    def ask(batches):
+        """Questions for the pairs whose second word is in the broadcast table, but not the pair."""
+        words, frequent = shared.value
+        for batch in batches:
+            texts = batch.column("key").to_numpy()
+            for first, hashes, numbers, starts in hashed_tokens(batch.column("text").to_pylist()):
+                own = look_up(hashes, *words)[numbers]
+                keys = pair_keys(hashes, numbers, starts).view(np.int64)
+                each = np.diff(np.append(starts, len(numbers)))
+                asked = (own > 0) & (look_up(keys, *frequent) == 0)
+                yield from by_part(parts, keys[asked], texts=np.repeat(texts[first : first + len(starts)], each)[asked], own=own[asked].astype(np.float32))
+
+    def ask_rare(batches):
+        for batch in batches:
+            pair, key, own = (batch.column(c).to_numpy() for c in ("pair", "key", "c"))
+            yield from by_part(parts, pair, texts=key, own=own.astype(np.float32))
+
+    def answer(batches):
+        part, bits = None, None
+        for number, rows in same_part(batches):
+            if number != part:
+                part, bits = number, None
+            if rows.column("bits")[0].is_valid:
+                bits, rows = np.frombuffer(rows.column("bits")[0].as_py(), dtype=np.uint8), rows.slice(1)
+            if bits is not None and len(rows):
+                seen = stored_counts(bits, unpacked([rows], "pairs", np.uint64))
+                texts, numbers = np.unique(unpacked([rows], "texts", np.int64), return_inverse=True)
+                gained = np.bincount(numbers, gain(seen, unpacked([rows], "own", np.float32).astype(float)))
+                yield pa.RecordBatch.from_arrays([pa.array(texts[gained > 0]), pa.array(gained[gained > 0])], names=["key", "extra"])
 
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     types = dict(keyed.dtypes)
-    schema = f"doc_id {types['doc_id']}, key long, n_tokens long, n_common long, common_score double, extra double, rare array<long>"
+    schema = f"doc_id {types['doc_id']}, key long, n_tokens long, n_common long, common_score double, common_extra double, h array<long>, pair array<long>"
     scored = materialize(keyed.mapInArrow(run, schema))
 
-    # Words too rare for the broadcast table: once per text, then looked up in all other counts.
-    per_text = scored.where(F.size("rare") > 0).groupBy("key").agg(F.first("rare").alias("rare"))
-    asked = per_text.select("key", F.explode("rare").alias("h")).groupBy("key", "h").agg(F.count(F.lit(1)).alias("times"))
-    answers = asked.join(counts.where(F.col("c") < least), "h")
-    sums = answers.groupBy("key").agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("c") + 1.0)).alias("rare_score"))
-    full = scored.drop("rare").join(sums, "key", "left").fillna(0, ["n_rare", "rare_score"])
+    # Words too rare for the broadcast table are looked up in all other counts.
+    asked = scored.where(F.size("h") > 0).select("key", F.inline(F.arrays_zip("h", "pair")))
+    rare = materialize(asked.join(counts.where(F.col("c") < least), "h").select("key", "pair", "c"))
+    question = "part long, pairs binary, texts binary, own binary"
+    questions = keyed.select("key", "text").mapInArrow(ask, question).union(rare.mapInArrow(ask_rare, question))
+    sent = pairs.select("part", "bits").unionByName(questions, allowMissingColumns=True)
+    gains = sent.repartition("part").sortWithinPartitions("part", F.col("bits").isNull()).mapInArrow(answer, "key long, extra double")
+
+    # Repeated rows share a key: their sums are divided among them.
+    sums = (
+        scored.select("key", F.lit(1).alias("copies"))
+        .unionByName(rare.select("key", F.lit(1).alias("n_rare"), F.log10(F.col("c") + 1.0).alias("rare_score"), F.log10(strength / (F.col("c") + strength)).alias("extra")), allowMissingColumns=True)
+        .unionByName(gains, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(*[F.coalesce(F.sum(c) / F.sum("copies"), F.lit(0.0)).alias(c) for c in ("n_rare", "rare_score", "extra")])
+    )
     base = F.col("common_score") + F.col("rare_score")
-    return full.select(
+    return scored.drop("h", "pair").join(sums, "key").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + F.col("n_rare")).alias("n_known"),
+        (F.col("n_common") + F.col("n_rare").cast("long")).alias("n_known"),
         F.lit(int(tokens)).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("extra")).alias("score"),
+        (base + F.col("common_extra") + F.col("extra")).alias("score"),
     )
 
 
