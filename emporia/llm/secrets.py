@@ -2,19 +2,22 @@
 
 Fixed patterns catch assignments (``token = "..."``), cloud access keys and long
 hexadecimal strings.  Other secrets have no fixed shape, but they do not
-compress: a candidate string near a word such as "bearer" or "credential" is
-compressed by zstandard with a dictionary made of common identifiers and of
-the text around it.  Names, paths and repeated values cost few bytes more than
-nothing; random material costs nearly its own length and is reported.
+compress: every long string near a word such as "bearer" or "credential", on the
+same line or another, is compressed by zstandard with a dictionary made of common
+identifiers and of the text around it.  The dictionary also knows how often each
+letter stands in words, so that words it has never seen get shorter too.  Names,
+paths and repeated values shrink; random material keeps its length and is reported.
+Strings near a reported one are tried as well, as keys often stand in lists.
 
 A null text has no spans.  Repeated rows give repeated results.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 import zstandard
@@ -31,12 +34,10 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 # Every assignment holds one of these once its letters are lower-cased.
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-# Words that announce a credential, and the string that follows within the same line.
-SENSITIVE = re.compile(
-    r"(?i:bearer|authorization|credential|private[_ ]?key|access[_ ]?key|client[_ ]?id|signature|session|cookie|passphrase|pwd|secret|token|passw|api[_ -]?key)"
-    r"[^\n]{0,32}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})",
-    re.ASCII,
-)
+# Words that announce a credential.
+SENSITIVE = re.compile(r"(?i:bearer|authorization|credential|private[_ ]?key|access[_ ]?key|client[_ ]?id|signature|session|cookie|passphrase|pwd|secret|token|passw|api[_ -]?key)", re.ASCII)
+# A long string without blanks; base64 text that is wrapped into full lines is one string.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{15,}[A-Za-z0-9+/_=-](?:(?<=[A-Za-z0-9+/=]{40})\r?\n[A-Za-z0-9+/=]+(?=\r?\n|\Z))*")
 SENSITIVE_WORDS = ("bearer", "authorization", "credential", "key", "client", "signature", "session", "cookie", "passphrase", "pwd", "secret", "token", "passw")
 
 # Strings that stand where secrets stand but are none: names, placeholders, well-known values.
@@ -52,21 +53,49 @@ get_value set_value configuration environment variable connection_string databas
 """
 
 
+# Ordinary words and names in program code, for the frequencies of letters.
+PROSE = b"""
+the quick answer to your question about international communication and administration of the environment
+we would like to know whether the well-known representatives of different departments understand the requirements
+which characteristics of the infrastructure make straightforward recommendations for next week unfortunately impossible
+half of the brothers walked back through the village while their neighbours kept working in the workshop
+die verantwortung der gesellschaft und entwicklung wissenschaftliche zusammenarbeit geschwindigkeit
+la responsabilidad de las administraciones internacionales el desarrollo de conocimientos particularmente
+getConnectionTimeout setDefaultLocale HttpRequestHandler parseJsonObject UserService isVisible onClick MainWindow
+BufferedReader FileNotFoundException ValueError NumberFormat KeyEvent LinkedList createElement appendChild
+les gouvernements et les environnements professionnels immediatement developpement caracteristiques
+"""
+
+
+# What a string is compressed behind, so that only its own bytes count and not those that any output begins with.
+LEAD = b"Few people there had ever seen him smile, yet nobody at the table would say so aloud; they drank coffee and left early."
+
+
+@functools.cache
+def letter_frequencies() -> bytes:
+    """A zstandard dictionary trained on words; more text can be put behind it."""
+    lines = [line + b" " for line in PROSE.splitlines() if line]
+    return zstandard.train_dictionary(1024, lines * 20, level=3).as_bytes()
+
+
 class NoveltyMeter:
     """Marginal compressed bytes of a string, given the text around it and common identifiers."""
 
     def __init__(self, level: int = 3):
-        self.level = level
-        self.params = zstandard.ZstdCompressionParameters.from_level(level, write_checksum=0, write_content_size=0)
+        self.params = zstandard.ZstdCompressionParameters.from_level(level, write_checksum=0, write_content_size=0, write_dict_id=0)
 
     def bytes_per_byte(self, candidate: str, around: str) -> float:
-        dictionary = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        press = zstandard.ZstdCompressor(compression_params=self.params, dict_data=dictionary)
-        data = candidate.encode()
-        return (len(press.compress(data)) - len(press.compress(b""))) / len(data)
+        """The share of its length that the string costs, or its costliest part: long ones are measured in pieces of up to 64."""
+        known = letter_frequencies() + IDENTIFIERS + around.encode("utf-8", "replace")
+        press = zstandard.ZstdCompressor(compression_params=self.params, dict_data=zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_FULLDICT))
+        lead = len(press.compress(LEAD))
+        parts = set(re.findall(r"\S{16,64}", candidate) + re.findall("[A-Za-z0-9]{16,64}", candidate))
+        # Names in capitals are words as well.
+        folded = (x.lower() if x.isupper() and not re.search("[0-9]", x) else x for x in parts)
+        return max((len(press.compress(LEAD + x.encode())) - lead) / len(x) for x in folded)
 
 
-def find_spans(text: str, meter: NoveltyMeter, novelty: float, context_chars: int) -> list[tuple[int, int, int]]:
+def find_spans(text: str, meter: NoveltyMeter, novelty: float, context_chars: int, near_chars: int) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every secret, sorted by start, then kind."""
     lower = text.lower()
     spans = []
@@ -78,18 +107,22 @@ def find_spans(text: str, meter: NoveltyMeter, novelty: float, context_chars: in
     if any(w in lower for w in SENSITIVE_WORDS):
         known = sorted(spans)
         starts, reach = [s for s, _, _ in known], list(accumulate((e for _, _, e in known), max))
-        for m in SENSITIVE.finditer(text):
-            start, end = m.span(1)
-            value = m[1]
-            before = bisect_left(starts, end)
-            if before and reach[before - 1] > start:  # part of a span that is reported anyway
+        words = [m.span() for m in SENSITIVE.finditer(text)]
+        word_starts, word_ends = [w for w, _ in words], [w for _, w in words]
+        last = -near_chars - 1  # end of the last string reported here
+        for m in CANDIDATE.finditer(text) if words else ():
+            start, end = m.span()
+            near = bisect_left(word_ends, start - near_chars) < bisect_right(word_starts, end + near_chars)
+            if not near and start - last > near_chars:
                 continue
-            # Words and names lack digits or letters; a secret mixes them.
-            if not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
+            before = bisect_right(starts, start)
+            if before and reach[before - 1] >= end:  # inside a span that is reported anyway
+                last = end
                 continue
             around = text[max(0, start - context_chars) : start] + "\n" + text[end : end + context_chars]
-            if meter.bytes_per_byte(value, around) >= novelty:
+            if meter.bytes_per_byte(m[0], around) >= novelty:
                 spans.append((start, 3, end))
+                last = end
     return sorted(spans)
 
 
@@ -106,11 +139,12 @@ def redacted(text: str, spans, mask: str) -> str:
     return "".join(out) + text[at:]
 
 
-def scan_secrets(docs: DataFrame, novelty: float = 0.7, context_chars: int = 2000, mask: str = "[REDACTED]") -> DataFrame:
+def scan_secrets(docs: DataFrame, novelty: float = 0.85, context_chars: int = 2000, near_chars: int = 100, mask: str = "[REDACTED]") -> DataFrame:
     """``docs`` with ``secret_spans`` (array of start, kind, end) and ``redacted_text`` (null if nothing was found).
 
     ``novelty`` is the least share of its own length that a candidate must cost
-    when compressed; ``context_chars`` of text on each side prime the dictionary.
+    when compressed; ``context_chars`` of text on each side prime the dictionary;
+    ``near_chars`` is how far from a sensitive word a candidate may stand.
     Offsets count code points, the end is exclusive.
     """
 
@@ -118,7 +152,7 @@ def scan_secrets(docs: DataFrame, novelty: float = 0.7, context_chars: int = 200
         meter = NoveltyMeter()
 
         def compute(texts):
-            found = [find_spans(t, meter, novelty, context_chars) if t else [] for t in texts]
+            found = [find_spans(t, meter, novelty, context_chars, near_chars) if t else [] for t in texts]
             return [
                 [[{"start": s, "kind": KINDS[k], "end": e} for s, k, e in spans] for spans in found],
                 [redacted(t, spans, mask) if spans else None for t, spans in zip(texts, found)],
