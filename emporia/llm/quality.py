@@ -2,8 +2,9 @@
 
 The first rules look at one document: too few words, or too many words inside
 repeated three-word windows.  The others look across documents: a line that
-stands in more than ``max_texts`` different texts of one host is a menu, a notice
-or a template.  It is removed everywhere but in one text, and a document that
+stands in more than ``max_percent`` of the different texts of one host is a menu, a
+notice or a template, if these are more than ``min_texts``; more than ``max_texts``
+are too many on a host of any size.  Such a line is removed everywhere but in one text, and a document that
 loses more than ``max_lost_percent`` of its words this way is rejected.  Exact
 copies count as one text, and the text that keeps a line is always the first by
 the same order, so one member of a family of copies stays whole.
@@ -83,7 +84,7 @@ def measure(docs: DataFrame) -> DataFrame:
     return measured.withColumn("base_failed", (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50))
 
 
-def frequent_lines(docs: DataFrame, max_texts: int) -> DataFrame:
+def frequent_lines(docs: DataFrame, max_texts: int, max_percent: int, min_texts: int) -> DataFrame:
     """(host_text, lines, lost_words): per text the hashes of the lines it loses and their words."""
     lines = docs.select(host_text().alias("host_text"), "source", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.col("line").rlike(WORD))
     hashed = lines.select(
@@ -92,7 +93,12 @@ def frequent_lines(docs: DataFrame, max_texts: int) -> DataFrame:
     # Copies of a text give the same rows, which become one here.
     per_text = materialize(hashed.groupBy("host_text", "at", "line").agg(F.max("words").alias("words")))
     seen = per_text.groupBy("line", "host_text").agg(F.lit(1)).groupBy("line").agg(F.count(F.lit(1)).alias("texts"), F.min("host_text").alias("keeper"))
-    frequent = materialize(seen.where(F.col("texts") > max_texts).select("line", "keeper"))
+    # A line's host is that of any text it stands in; the least limit goes first, as few lines pass it.
+    host = F.xxhash64(F.coalesce("source", F.lit(""))).alias("host")
+    texts = docs.where("text is not null").select(host, host_text().alias("keeper")).distinct()
+    limits = texts.groupBy("host").agg(F.least(F.lit(max_texts), F.greatest(F.lit(min_texts), F.count(F.lit(1)) * max_percent / 100)).alias("limit"))
+    often = seen.where(F.col("texts") > min(max_texts, min_texts)).join(texts, "keeper").join(limits, "host")
+    frequent = materialize(often.where(F.col("texts") > F.col("limit")).select("line", "keeper"))
     return (
         per_text.join(frequent, "line")
         .where(F.col("host_text") != F.col("keeper"))
@@ -101,9 +107,9 @@ def frequent_lines(docs: DataFrame, max_texts: int) -> DataFrame:
     )
 
 
-def apply_rules(docs: DataFrame, max_texts: int = 500, max_lost_percent: int = 80) -> DataFrame:
+def apply_rules(docs: DataFrame, max_texts: int = 500, max_percent: int = 20, min_texts: int = 5, max_lost_percent: int = 80) -> DataFrame:
     """``docs`` measured, with ``lost_lines`` (hashes), ``lost_words`` and the verdict ``kept``."""
-    lost = frequent_lines(docs, max_texts).select(F.col("host_text").alias("__text"), F.col("lines").alias("lost_lines"), "lost_words")
+    lost = frequent_lines(docs, max_texts, max_percent, min_texts).select(F.col("host_text").alias("__text"), F.col("lines").alias("lost_lines"), "lost_words")
     measured = measure(docs.withColumn("__key", host_text()))
     joined = measured.join(lost, F.col("__key") == F.col("__text"), "left").drop("__key", "__text").fillna(0, ["lost_words"])
     return joined.withColumn("kept", ~F.col("base_failed") & (F.col("lost_words") * 100 <= F.col("n_words") * max_lost_percent))
