@@ -10,7 +10,8 @@ work in proportion to the document's length, however many items there are.
 Items of up to ``block_words`` words share one automaton, which is built inside
 the tasks from a broadcast list of that bounded size and takes about 0.7 KB for a
 word; more items are taken in several passes.  Null or empty texts have no words.
-Items without words match nothing, and repeated items count once.
+Items without words match nothing, and repeated items count once.  The words of
+items without an id are marked like any others; only the list of ids leaves them out.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ TO_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 class ItemAutomaton:
     """Generalised suffix automaton over the words of the items."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         self.window = window
         self.vocabulary: dict[str, int] = {}
         self.next: list[dict[int, int]] = [{}]
@@ -132,7 +133,7 @@ class ItemAutomaton:
                 while runs and runs[-1][1] >= start:
                     start = min(start, runs.pop()[0])
                 runs.append([start, at + 1])
-        return [tuple(r) for r in runs], items
+        return [tuple(r) for r in runs], items - {None}
 
 
 def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -148,7 +149,7 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def item_blocks(items: DataFrame, block_words: int) -> DataFrame:
     """(block, item, text) with at most ``block_words`` words in a block, unless one item alone has more."""
     words = F.size(F.split("text", r"[^\p{L}\p{N}]+")).cast("long")
-    one = items.select(F.col("item_id").cast("string").alias("item"), "text").where("item is not null and text is not null").distinct()
+    one = items.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null").distinct()
     # Sums run within 64 groups of items, so no task holds them all.
     group = F.pmod(F.xxhash64("item", "text"), F.lit(64))
     running = F.sum("words").over(Window.partitionBy("group").orderBy("item", "text").rowsBetween(Window.unboundedPreceding, 0))
