@@ -15,8 +15,6 @@ lines; a null source is a host of its own; repeated rows get equal results.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +39,9 @@ def repeated_window_words(docs: DataFrame, words: str, out: str) -> DataFrame:
     """Adds ``out``: how many words lie in three-word windows that occur at least twice in the array ``words``.
 
     Each window becomes one number, its hash above its place, and the numbers are
-    sorted, so that equal windows become neighbours.  These few are compared word
-    for word; their places, in order, then cover three words each less the overlap.
+    sorted, so that windows with equal bits of the hash become neighbours.  These few
+    are sorted again by their words, which brings equal ones together; their places,
+    in order, then cover three words each less the overlap.
     """
     place_bits = 28  # more places than a text of Spark's largest size has words
     n = F.size(words)
@@ -55,9 +54,10 @@ def repeated_window_words(docs: DataFrame, words: str, out: str) -> DataFrame:
 
     place = lambda x: x.bitwiseAND(F.lit((1 << place_bits) - 1)).cast("int")
     same_hash = lambda x, y: F.shiftright(x, place_bits).eqNullSafe(F.shiftright(y, place_bits))
-    same_words = lambda x, y: F.coalesce(functools.reduce(Column.__and__, [F.get(words, place(x) + i) == F.get(words, place(y) + i) for i in range(3)]), F.lit(False))
-    twins = numbered.withColumn("__n", like_a_neighbour(same_hash))
-    places = F.sort_array(F.transform(like_a_neighbour(same_words), place))
+    spelled = lambda x: F.struct(F.struct(*[F.get(words, place(x) + i).alias(f"w{i}") for i in range(3)]).alias("window"), place(x).alias("at"))
+    twins = numbered.withColumn("__n", like_a_neighbour(same_hash)).withColumn("__n", F.sort_array(F.transform("__n", spelled)))
+    same_words = lambda x, y: x["window"].eqNullSafe(y["window"])
+    places = F.sort_array(F.transform(like_a_neighbour(same_words), lambda x: x["at"]))
     start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("end"))
     step = lambda s, at: F.struct((s["n"] + at + 3 - F.greatest(s["end"], at)).cast("long").alias("n"), (at + 3).alias("end"))
     return twins.withColumn(out, F.aggregate(places, start, step, lambda s: s["n"])).drop("__n")
