@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -38,3 +40,21 @@ def add_columns(df: DataFrame, fields: str, make: Callable[[], Callable[[list],
             yield pa.RecordBatch.from_arrays(arrays, names=names + new.names)
 
     return df.mapInArrow(run, schema)
+
+
+def by_size(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts in ``column`` have about ``most`` bytes, a longer text being alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
+    """One list of numbers per row."""
+    ends = np.cumsum([0] + [len(v) for v in values], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *values]), type=kind))
