@@ -117,23 +117,22 @@ class Aligner:
     def code(self, a, b):
         return a * len(self.b_bytes) + b
 
-    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of both sides for a blank and ``text``; none unless both sides have exactly these bytes."""
-        none = np.empty(0, np.int64), np.empty(0, np.int64)
-        if not text:
-            return none
-        if self.exact and MARK in text:
-            return none
-        a, b = self.a.encode_ordinary(" " + text), self.b.library.encode(text)
-        if not self.exact:
-            whole = b" " + text.encode()
-            if b"".join([self.a_bytes[i] for i in a]) != whole or b"".join([self.b_bytes[i] for i in b]) != whole:
-                return none
-        return np.array(a), np.array(b)
+    def tokens(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per text the ids of both sides for a blank and the text; none unless both sides have exactly these bytes."""
+        texts = ["" if t is None or (self.exact and MARK in t) else t for t in texts]
+        out = []
+        for text, b in zip(texts, self.b.library.encode(texts, num_threads=1)):
+            a = self.a.encode_to_numpy(" " + text, disallowed_special=()) if text else ()
+            if text and not self.exact:
+                whole = b" " + text.encode()
+                if b"".join([self.a_bytes[i] for i in a]) != whole or b"".join([self.b_bytes[i] for i in b]) != whole:
+                    a = b = ()
+            out.append((np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)))
+        return out
 
     def align(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Per text: ids of A, ids of B, and for each group the index after its last token on side A and on side B."""
-        both = [self.tokens(t) for t in texts]
+        both = self.tokens(texts)
         counts = np.array([[len(a), len(b)] for a, b in both]).reshape(-1, 2)
         a, b = (np.concatenate([np.empty(0, np.int64), *side]) for side in zip(*both)) if both else (np.empty(0, np.int64),) * 2
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
