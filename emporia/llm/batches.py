@@ -58,3 +58,9 @@ def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     """One list of numbers per row."""
     ends = np.cumsum([0] + [len(v) for v in values], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *values]), type=kind))
+
+
+def unlist(column: pa.ListArray) -> list[np.ndarray]:
+    """The numbers of each row's list; a null list has none."""
+    values, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+    return [values[a:b] for a, b in zip(ends[:-1], ends[1:])]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from emporia.llm.batches import by_size, lists, table
+from emporia.llm.batches import by_size, lists, table, unlist
 
 MARK = "▁"  # stands for a blank in pieces
 TYPES = sentencepiece_model_pb2.ModelProto.SentencePiece
@@ -183,7 +183,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = loaded(model).library.decode([i or [] for i in part.column("ids").to_pylist()], num_threads=1)
+                texts = loaded(model).library.decode([i.tolist() for i in unlist(part.column("ids"))], num_threads=1)
                 yield pa.RecordBatch.from_arrays([part.column(f.name) for f in kept] + [pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.mapInArrow(run, schema)
