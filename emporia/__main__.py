@@ -12,10 +12,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from emporia.plans import approx, clean, cohorts, customers, eda, facts, maintenance, marts, operations, outliers, products, quality, reports, sales
+from emporia.plans import approx, behaviour, churn, clean, cohorts, cube, customers, eda, facts, maintenance, marts, operations, outliers, products, quality, reports, sales
 from emporia.streaming import latest_reviews, monthly_revenue
 
-MODULES = [clean, facts, sales, customers, products, operations, quality, eda, outliers, cohorts, marts, approx, maintenance, reports, latest_reviews, monthly_revenue]
+MODULES = [behaviour, churn, cube, clean, facts, sales, customers, products, operations, quality, eda, outliers, cohorts, marts, approx, maintenance, reports, latest_reviews, monthly_revenue]
 
 
 def analyses() -> dict:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emporia.operators.checks import union_all
 from emporia.sources.schemas import RAW_SCHEMAS
-from emporia.sources.store import default_base, mark_complete, new_run_folder, write_snapshot
+from emporia.sources.store import default_base, mark_complete, new_run_folder, read_current, write_snapshot
 from emporia.sources.tables import Tables, tables_from
 
 
@@ -37,6 +37,25 @@ def ingest_raw_tables(spark: SparkSession, source, target: str | None = None, fm
     return union_all(counts)
 
 
+def load_csv_exports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the seven raw exports in ``folder``, CSV files with a header, and report what the stored tables hold.
+
+    Readers see the new tables only once all seven are stored (``store.read_current``).  A file that
+    lacks a column or holds a value that does not fit stops the load, and the tables
+    stored earlier stay the current ones.  Output: table_name, row_count, null_count over
+    all columns, and text_length, the characters of all text columns.
+    """
+    target = target or default_base(spark, "emporia_raw")
+    ingest_raw_tables(spark, folder, target, "csv")
+    counts = []
+    for name, schema in RAW_SCHEMAS.items():
+        nulls = [F.count_if(F.col(c).isNull()) for c in schema.fieldNames()]
+        texts = [F.coalesce(F.sum(F.length(f.name)), F.lit(0)) for f in schema.fields if f.dataType.typeName() == "string"]
+        total = F.count(F.lit(1)).alias("row_count"), sum(nulls[1:], nulls[0]).alias("null_count"), sum(texts[1:], texts[0]).alias("text_length")
+        counts.append(read_current(spark, target, name).agg(*total).select(F.lit(name).alias("table_name"), "row_count", "null_count", "text_length"))
+    return union_all(counts)
+
+
 # Row rules per raw table: (rule name, predicate that holds for a broken row).
 def _rules(t: Tables):
     known_orders = t.shop_orders.select(F.col("order_id").alias("__known_order")).distinct()

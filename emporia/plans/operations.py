@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.functions import calendar_days, dec2, divide, pct, to_dec
+from emporia.functions import calendar_days, dec2, divide, month_start, pct, to_dec
 from emporia.plans.facts import customer_rows, delivered_orders, deliveries, latest_review_per_order
 from emporia.sources.tables import tables_from
 
@@ -142,3 +142,26 @@ def seller_delivery_performance(spark: SparkSession, source) -> DataFrame:
         pct(F.when(F.sum("handed") > 0, F.sum("late_handed")), F.sum("handed")).alias("late_handover_pct"),
         pct(F.count_if("late"), F.count("late")).alias("late_delivery_pct"),
     )
+
+
+def carrier_delivery_performance(spark: SparkSession, source) -> DataFrame:
+    """Per hand-over month and customer state: transit days, and late deliveries that the seller did not cause.
+
+    Sellers are in time if the carrier had the order by the earliest shipping limit of
+    its items, which are reduced to one row per order before they meet the orders.
+    """
+    t = tables_from(spark, source)
+    carrier, delivered = F.col("order_delivered_carrier_date"), F.col("order_delivered_customer_date")
+    limits = t.order_items.groupBy("order_id").agg(F.min("shipping_limit_date").alias("limit"))
+    orders = delivered_orders(t).where(carrier.isNotNull() & delivered.isNotNull()).join(limits, "order_id", "left")
+    timely = F.coalesce(carrier <= F.col("limit"), F.lit(False))
+    grouped = orders.join(customer_rows(t).select("customer_id", "customer_state"), "customer_id").groupBy(
+        month_start(carrier).alias("handover_month"), "customer_state"
+    )
+    return grouped.agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        dec2(divide(to_dec(F.sum(calendar_days(carrier, delivered))), F.count(F.lit(1))), 10).alias("avg_transit_days"),
+        F.count_if(delivered < carrier).alias("delivered_before_handover"),
+        F.count_if(timely).alias("timely_handovers"),
+        F.count_if(timely & (delivered > F.col("order_estimated_delivery_date"))).alias("late_after_timely_handover"),
+    ).withColumn("carrier_late_pct", pct("late_after_timely_handover", "timely_handovers"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emporia.sources.schemas import RAW_SCHEMAS
 
@@ -64,24 +66,50 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
     return df.select(*[field.name for field in expected.fields])
 
 
+# How CSV exports are written and read: quotes inside a value are doubled, blanks belong to it,
+# and an empty value stands for null while one in quotes is an empty text.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_csv(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Raw table ``name`` from CSV, its columns matched by header name and in any order.
+
+    A value in quotes may hold line breaks.  A missing column raises
+    :class:`SchemaMismatch` at once.  A value that does not fit its column's type, a row
+    that does not parse and a file whose header differs from the first one's stop
+    the job that reads them.
+    """
+    # The reader takes every text equal to its null value for null, so it is given one that no text has.
+    options = {**CSV_FORMAT, "multiLine": True, "mode": "FAILFAST", "nullValue": "\uffff"}
+    header = spark.read.options(**options).option("inferSchema", False).csv(location).columns
+    missing = [c for c in RAW_SCHEMAS[name].fieldNames() if c not in header]
+    if missing:
+        raise SchemaMismatch(f"table {name}: " + "; ".join(f"missing column {c}" for c in missing))
+    texts = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    df = spark.read.options(**options).schema(texts).option("enforceSchema", False).csv(location)
+
+    def typed(field: T.StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        if field.dataType == T.StringType():
+            return value
+        made = value.try_cast(field.dataType)
+        message = F.concat(F.lit(f"table {name}, column {field.name}: not of type {field.dataType.simpleString()}: "), value)
+        return F.when(value.isNotNull() & made.isNull(), F.raise_error(message).cast(field.dataType)).otherwise(made).alias(field.name)
+
+    return df.select(*[typed(f) for f in RAW_SCHEMAS[name].fields])
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read raw table ``name`` stored as ``<path>/<name>.<fmt>``.
+    """Read raw table ``name`` stored as ``<path>/<name>.<fmt>``, in the fixed schema.
 
     Parquet carries its own schema in the file footer, which is checked against
-    the fixed schema.  CSV columns must carry the schema's names in its order; a
-    value in quotes may hold line breaks and doubled quotes, and a row that does
-    not parse is an error.
+    the fixed schema; for CSV see :func:`read_csv`.
     """
     location = f"{path.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
         return check_schema(name, spark.read.parquet(location))
     if fmt == "csv":
-        return (
-            spark.read.schema(RAW_SCHEMAS[name])
-            .options(header=True, enforceSchema=False, multiLine=True, quote='"', escape='"')
-            .option("mode", "FAILFAST")
-            .csv(location)
-        )
+        return read_csv(spark, location, name)
     raise ValueError(f"unsupported format {fmt}")
 
 

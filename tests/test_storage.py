@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from emporia.plans import customers, maintenance, marts, products
 from emporia.sources.schemas import RAW_SCHEMAS
 from emporia.sources.store import latest_run_folder, read_current
-from emporia.sources.tables import SchemaMismatch, check_schema, load_tables
+from emporia.sources.tables import CSV_FORMAT, SchemaMismatch, Tables, check_schema, load_tables
 from tests.conftest import data_dir
 from tests.fixtures import small_tables
 
@@ -91,20 +92,48 @@ def test_quarantine_marks_all_but_one_of_each_set_of_copies(spark):
         assert repeats == df.count() - df.distinct().count()
 
 
-def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
-    t = load_tables(spark, data_dir("sf0.001"))
+def write_csv(df, folder, name):
+    """Columns in reverse order, times to the microsecond."""
+    df.select(*reversed(df.columns)).write.options(**CSV_FORMAT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(f"{folder}/{name}.csv")
+
+
+def test_csv_load_keeps_every_value(spark, scratch_dir):
+    t = load_tables(spark, data_dir("odd"))
+    # Texts made up to trip a reader of CSV files.
+    hard = ["", " ", ' "quoted", and more ', '"', '""', "a\nb", "a\r\nb", "\r", "\\", '\\"', "null", "#x", ",", "'", "\t tab ", "é\U0001f917", "NaN", "-"]
+    made = [("c", f"o{i}", 5, text, hard[-i], dt.datetime(2018, 1, 1, 0, 0, 0, 7), None) for i, text in enumerate(hard)]
+    t = Tables(**{**dict(t.items()), "reviews": t.reviews.union(spark.createDataFrame(made, RAW_SCHEMAS["reviews"]))})
     for name, df in t.items():
-        times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-        df.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **times).csv(f"{scratch_dir}/{name}.csv")
-    for name, df in load_tables(spark, scratch_dir, "csv").items():
-        assert df.exceptAll(getattr(t, name)).count() == 0 and df.count() == getattr(t, name).count(), name
+        write_csv(df, scratch_dir, name)
+    report = {r.table_name: r for r in maintenance.load_csv_exports(spark, scratch_dir, f"{scratch_dir}/stored").collect()}
+    for name, df in t.items():
+        stored = read_current(spark, f"{scratch_dir}/stored", name)
+        assert stored.schema.simpleString() == df.schema.simpleString()
+        rows = Counter(map(tuple, df.collect()))
+        assert Counter(map(tuple, stored.collect())) == rows, name
+        values = [v for row in rows.elements() for v in row]
+        expected = (rows.total(), sum(v is None for v in values), sum(len(v) for v in values if isinstance(v, str)))
+        assert tuple(report[name])[1:] == expected, name
 
 
-def test_csv_with_reordered_columns_is_an_error(spark, scratch_dir):
-    df = load_tables(spark, data_dir("sf0.001")).shop_customers
-    df.select(*reversed(df.columns)).write.csv(f"{scratch_dir}/shop_customers.csv", header=True)
-    with pytest.raises(Exception, match="(?i)header"):
-        load_tables(spark, scratch_dir, "csv").shop_customers.collect()
+@pytest.mark.parametrize("fault", ["lacks a column", "misfit value", "short row"])
+def test_csv_misfit_leaves_the_stored_tables(spark, scratch_dir, fault):
+    t = small_tables(spark)
+    for folder in ("good", "bad"):
+        for name, df in t.items():
+            if (folder, name) != ("bad", "payments"):
+                write_csv(df, f"{scratch_dir}/{folder}", name)
+    columns = [c for c in t.payments.columns if fault != "lacks a column" or c != "payment_type"]
+    line = {c: "1" for c in columns} | ({"payment_value": "12.5"} if fault == "misfit value" else {})
+    os.makedirs(f"{scratch_dir}/bad/payments.csv")
+    with open(f"{scratch_dir}/bad/payments.csv/part.csv", "w") as f:
+        f.write(",".join(columns) + "\n" + ",".join(list(line.values())[: 2 if fault == "short row" else None]) + "\n")
+    maintenance.load_csv_exports(spark, f"{scratch_dir}/good", f"{scratch_dir}/stored")
+    before = latest_run_folder(spark, f"{scratch_dir}/stored")
+    with pytest.raises(Exception, match="(?i)missing column payment_type|not of type bigint: 12.5|malformed"):
+        maintenance.load_csv_exports(spark, f"{scratch_dir}/bad", f"{scratch_dir}/stored")
+    assert latest_run_folder(spark, f"{scratch_dir}/stored") == before
+    assert read_current(spark, f"{scratch_dir}/stored", "payments").count() == 5
 
 
 def test_unfinished_run_is_never_read(spark, scratch_dir):
