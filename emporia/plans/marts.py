@@ -261,45 +261,37 @@ def dashboard_delivery(spark: SparkSession, source, state=None, date_from=None,
 def kpi_reconciliation(spark: SparkSession, source) -> DataFrame:
     """The same totals rebuilt from month, customer, product and category grain must agree.
 
-    Every figure is an exact integer (cents or counts), so equality is exact.
+    Item lines are summed per order and product once.  These sums are counted under their
+    month, person and product together, and the categories are built from the product
+    sums, so no line meets its category.  Every figure is an exact integer (cents or
+    counts), so equality is exact.
     """
     t = tables_from(spark, source)
     delivered = t.shop_orders.filter(F.col("order_status") == F.lit(DELIVERED))
-    lines = t.order_items.join(delivered.select("order_id", "customer_id", "order_purchase_timestamp"), "order_id")
-    total = lines.agg(F.coalesce(F.sum("price"), F.lit(0)).alias("v"))
-
-    def regrouped(df: DataFrame, *keys) -> DataFrame:
-        return df.groupBy(*keys).agg(F.sum("price").alias("g")).agg(F.coalesce(F.sum("g"), F.lit(0)).alias("v"))
-
-    month = regrouped(lines.withColumn("m", month_start("order_purchase_timestamp")), "m")
-    with_person = lines.join(customer_rows(t).select("customer_id", "customer_unique_id"), "customer_id")
-    person_total = with_person.agg(F.coalesce(F.sum("price"), F.lit(0)).alias("v"))
-    person = regrouped(with_person, "customer_unique_id")
-    product = regrouped(lines, "product_id")
-    cats = product_categories(t).select("product_id", "category_name")
-    category = regrouped(lines.join(cats, "product_id", "left"), "category_name")
-    d = deliveries(t).agg(
-        F.count(F.lit(1)).alias("valid"),
-        (F.count_if(F.col("is_on_time")) + F.count_if(~F.col("is_on_time"))).alias("split"),
+    orders = delivered.select("order_id", "customer_id", month_start("order_purchase_timestamp").alias("month"))
+    orders = orders.join(customer_rows(t).select("customer_id", "customer_unique_id", F.lit(True).alias("known")), "customer_id", "left")
+    cells = t.order_items.groupBy("order_id", "product_id").agg(F.sum("price").alias("cents")).join(orders, "order_id")
+
+    grains = {"month_revenue": F.col("month").cast("string"), "customer_revenue": F.col("customer_unique_id"), "product_revenue": F.col("product_id")}
+    keys = F.array(*[F.struct(F.lit(name).alias("check_name"), key.alias("key")) for name, key in grains.items()])
+    counted = cells.select("cents", "known", F.inline(keys)).where("check_name <> 'customer_revenue' or known")
+    groups = counted.groupBy("check_name", "key").agg(F.sum("cents").alias("cents"))
+    categories = (
+        groups.where("check_name = 'product_revenue'")
+        .join(product_categories(t).select("product_id", "category_name"), F.col("key") == F.col("product_id"), "left")
+        .groupBy(F.lit("category_revenue").alias("check_name"), F.col("category_name").alias("key"))
+        .agg(F.sum("cents").alias("cents"))
     )
-
-    def check(name: str, expected: DataFrame, observed: DataFrame, cents: bool = True) -> DataFrame:
-        e = expected.select(F.col("v").alias("e"))
-        o = observed.select(F.col("v").alias("o"))
-        conv = money if cents else (lambda c: F.col(c).cast("decimal(18,2)"))
-        return e.crossJoin(o).select(
-            F.lit(name).alias("check_name"),
-            conv("e").alias("expected_value"),
-            conv("o").alias("observed_value"),
-            (F.col("e") == F.col("o")).alias("is_equal"),
-        )
-
-    return union_all(
-        [
-            check("month_revenue", total, month),
-            check("customer_revenue", person_total, person),
-            check("product_revenue", total, product),
-            check("category_revenue", total, category),
-            check("delivery_split", d.select(F.col("valid").alias("v")), d.select(F.col("split").alias("v")), False),
-        ]
+    names = spark.createDataFrame([(name,) for name in [*grains, "category_revenue"]], "name string")
+    observed = groups.unionByName(categories).groupBy("check_name").agg(F.sum("cents").alias("o"))
+    totals = cells.agg(F.sum("cents").alias("all"), F.sum(F.when(F.col("known"), F.col("cents"))).alias("known"))
+    expected = F.when(F.col("name") == "customer_revenue", F.col("known")).otherwise(F.col("all"))
+    revenue = names.join(observed, F.col("name") == F.col("check_name"), "left").crossJoin(F.broadcast(totals)).select(
+        F.col("name").alias("check_name"), money(F.coalesce(expected, F.lit(0))).alias("expected_value"), money(F.coalesce("o", F.lit(0))).alias("observed_value")
+    )
+    split = deliveries(t).agg(
+        F.count(F.lit(1)).cast("decimal(18,2)").alias("expected_value"),
+        (F.count_if(F.col("is_on_time")) + F.count_if(~F.col("is_on_time"))).cast("decimal(18,2)").alias("observed_value"),
     )
+    checks = revenue.unionByName(split.select(F.lit("delivery_split").alias("check_name"), "*"))
+    return checks.withColumn("is_equal", F.col("expected_value") == F.col("observed_value"))

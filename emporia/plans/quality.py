@@ -300,9 +300,8 @@ def dq_core_join_preview(spark: SparkSession, source, n: int = 20) -> DataFrame:
 
     The first ``n`` joined rows come from at most ``n`` orders: the smallest order ids
     that have a customer and at least one item.  Those ids are found with joins of key
-    columns only (a per-task top-``n``, no global sort) and brought back once (at most
-    ``n`` values); the wide rows are then read for those ids alone, the id list reaching
-    the Parquet scans as an ``In`` filter.
+    columns only (a per-task top-``n``, no global sort); being ``n`` at most, they are
+    broadcast, so that wide rows of other orders are dropped where they are read.
     """
     from emporia.plans.clean import product_categories
 
@@ -315,11 +314,10 @@ def dq_core_join_preview(spark: SparkSession, source, n: int = 20) -> DataFrame:
         .orderBy("order_id")
         .limit(n)
     )
-    ids = [r.order_id for r in first_ids.collect()]
     joined = (
-        t.shop_orders.filter(F.col("order_id").isin(ids))
+        t.shop_orders.join(F.broadcast(first_ids), "order_id", "left_semi")
         .join(t.shop_customers, "customer_id")
-        .join(t.order_items.filter(F.col("order_id").isin(ids)), "order_id")
+        .join(t.order_items.join(F.broadcast(first_ids), "order_id", "left_semi"), "order_id")
         .join(product_categories(t).select("product_id", "category_name", "original_category_name"), "product_id", "left")
     )
     return joined.select(
