@@ -25,14 +25,19 @@ WORD = f"[^{BLANKS}]+"
 SYMBOLS = "[#*$%&|<>]"
 
 
+def in_host(*values) -> Column:
+    """A number for values within their host, which is a source; a null source is a host of its own."""
+    return F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull(), *values)
+
+
 def host_text() -> Column:
     """A number for the text within its host: all rules depend on these two only."""
-    return F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull(), "text")
+    return in_host("text")
 
 
 def normalised(line: Column) -> Column:
-    """Lower case, with runs of blanks and digits as one blank."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[\s\d]+", " "))
+    """Lower case, with runs of blanks and digits as one blank; a line without letters, such as a row of numbers, as it is."""
+    return F.when(line.rlike(r"\p{L}"), F.trim(F.regexp_replace(F.lower(line), r"[\s\d]+", " "))).otherwise(line)
 
 
 def repeated_window_words(docs: DataFrame, words: str, out: str) -> DataFrame:
@@ -88,13 +93,13 @@ def frequent_lines(docs: DataFrame, max_texts: int, max_percent: int, min_texts:
     """(host_text, lines, lost_words): per text the hashes of the lines it loses and their words."""
     lines = docs.select(host_text().alias("host_text"), "source", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.col("line").rlike(WORD))
     hashed = lines.select(
-        "host_text", "at", F.xxhash64(F.coalesce("source", F.lit("")), normalised(F.col("line"))).alias("line"), F.regexp_count("line", F.lit(WORD)).alias("words")
+        "host_text", "at", in_host(normalised(F.col("line"))).alias("line"), F.regexp_count("line", F.lit(WORD)).alias("words")
     )
     # Copies of a text give the same rows, which become one here.
     per_text = materialize(hashed.groupBy("host_text", "at", "line").agg(F.max("words").alias("words")))
     seen = per_text.groupBy("line", "host_text").agg(F.lit(1)).groupBy("line").agg(F.count(F.lit(1)).alias("texts"), F.min("host_text").alias("keeper"))
     # A line's host is that of any text it stands in; the least limit goes first, as few lines pass it.
-    host = F.xxhash64(F.coalesce("source", F.lit(""))).alias("host")
+    host = in_host().alias("host")
     texts = docs.where("text is not null").select(host, host_text().alias("keeper")).distinct()
     limits = texts.groupBy("host").agg(F.least(F.lit(max_texts), F.greatest(F.lit(min_texts), F.count(F.lit(1)) * max_percent / 100)).alias("limit"))
     often = seen.where(F.col("texts") > min(max_texts, min_texts)).join(texts, "keeper").join(limits, "host")
@@ -121,8 +126,7 @@ def keep_good_documents(docs: DataFrame, **limits) -> DataFrame:
     # A plain filter would be moved below the measures and compute them again for every word.
     judged = apply_rules(docs.select("source", "text", row), **limits).withColumn("__kept", F.explode(F.array("kept")))
     kept = judged.where("__kept")
-    host = F.coalesce("source", F.lit(""))
-    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("lost_lines", F.xxhash64(host, normalised(line))) | ~line.rlike(WORD))
+    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("lost_lines", in_host(normalised(line))) | ~line.rlike(WORD))
     text = F.array_join(rest, "\n")
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     original = lambda c: F.col("__row").getField(c)

@@ -95,6 +95,17 @@ class NoveltyMeter:
         return max((len(press.compress(LEAD + x.encode())) - lead) / len(x) for x in folded)
 
 
+def surroundings(text: str, start: int, end: int, chars: int) -> str:
+    """Up to ``chars`` of text on each side of a string, without its other copies: a secret that stands twice is one still."""
+    before, after = text[max(0, start - chars) : start], text[end : end + chars]
+    # What the outer edges cut off may be the rest of a copy.
+    if start > chars:
+        before = re.sub(rf"\A\S{{1,{end - start}}}", "", before)
+    if end + chars < len(text):
+        after = re.sub(rf"\S{{1,{end - start}}}\Z", "", after)
+    return before.replace(text[start:end], " ") + "\n" + after.replace(text[start:end], " ")
+
+
 def find_spans(text: str, meter: NoveltyMeter, novelty: float, context_chars: int, near_chars: int) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every secret, sorted by start, then kind."""
     lower = text.lower()
@@ -119,8 +130,7 @@ def find_spans(text: str, meter: NoveltyMeter, novelty: float, context_chars: in
             if before and reach[before - 1] >= end:  # inside a span that is reported anyway
                 last = end
                 continue
-            around = text[max(0, start - context_chars) : start] + "\n" + text[end : end + context_chars]
-            if meter.bytes_per_byte(m[0], around) >= novelty:
+            if meter.bytes_per_byte(m[0], surroundings(text, start, end, context_chars)) >= novelty:
                 spans.append((start, 3, end))
                 last = end
     return sorted(spans)

@@ -117,10 +117,16 @@ def with_features(rows: DataFrame, lexicon: Lexicon, labelled: bool = False) ->
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, max_rows: int = 30_000, min_toxic: int = 4, lexicon_size: int = 2000) -> DataFrame:
-    """doc_id and ``score`` (0 to 1) for every row of ``docs``, learned from ``labels`` (doc_id, toxic) where ``training`` holds."""
+    """doc_id and ``score`` (0 to 1) for every row of ``docs``, learned from ``labels`` (doc_id, toxic) where ``training`` holds.
+
+    A quarter of the labelled rows calibrates the trees, which learn from the others; a part that
+    lacks toxic or clean texts is replaced by all rows.  Of several texts of a doc_id the
+    first in order is learned from, and each gets its score.
+    """
     usable = labels.where(training & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     chosen = materialize(usable.orderBy(F.xxhash64("doc_id")).limit(max_rows))
-    rows = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = materialize(texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("label").alias("label")))
     lexicon = learn_lexicon(rows.select("text", "label"), min_toxic, lexicon_size)
     fitted = materialize(with_features(rows, lexicon, labelled=True).withColumn("features", vector_to_array("features")))
     fitted = fitted.withColumn("features", array_to_vector("features")).withColumn("label", F.col("label").cast("double"))
@@ -129,9 +135,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, max_row
     if fitted.select("label").distinct().count() < 2:  # nothing to tell apart: every text has the labels' mean
         mean = fitted.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
         return plain.select("doc_id", F.lit(mean).alias("score"))
-    trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, minInstancesPerNode=5, subsamplingRate=0.8, seed=1).fit(fitted.where(part > 0))
+
+    def usable_part(condition):
+        rows = fitted.where(condition)
+        return rows if rows.select("label").distinct().count() > 1 else fitted
+
+    trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, minInstancesPerNode=5, subsamplingRate=0.8, seed=1).fit(usable_part(part > 0))
     margin = lambda df: trees.transform(df).withColumn("margin", vector_to_array("rawPrediction")[1])
-    isotonic = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="calibrated").fit(margin(fitted.where(part == 0)))
+    isotonic = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="calibrated").fit(margin(usable_part(part == 0)))
     scored = isotonic.transform(margin(with_features(plain, lexicon)).select("doc_id", "margin"))
     return scored.select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "calibrated")).alias("score"))
 
