@@ -8,8 +8,9 @@ A count is read back by asking for (pair, 1), (pair, 2) and so on until one is m
 The filter is cut into parts by the pairs' hashes, about one for every ``PART_TOKENS``
 tokens of training text.  Each part gets ``MEMBER_BITS`` bits for every member it
 really holds, so that one question in a thousand is wrongly answered with yes,
-whatever the size of the text.  No machine holds the whole filter: the questions
-are sent to the parts.
+whatever the size of the text.  A filter of up to ``most_bytes`` is broadcast, and every
+worker asks its own copy.  A larger one stays where its parts are, and the questions are
+sent to them.  The scores are the same either way.
 
 A word's probability mixes the pair's count with the word's own frequency:
 (pair + strength * single) / (count of the word before + strength).  Its logarithm
@@ -212,6 +213,27 @@ def build_filter(training: DataFrame, tokens: int, parts: int) -> DataFrame:
     return materialize(counted.repartition("part").sortWithinPartitions("part").mapInArrow(fill, "part long, bits binary, pairs binary, counts binary"))
 
 
+def broadcast_filter(pairs: DataFrame, parts: int, size: int, step_bytes: int = 32 << 20) -> list:
+    """Broadcasts of a few parts each, as {part: bits}, so that the driver never holds the whole filter of ``size`` bytes."""
+    step = max(1, parts * step_bytes // max(size, 1))
+    sc = pairs.sparkSession.sparkContext
+    chosen = (pairs.where(F.col("part").between(start, start + step - 1)).select("part", "bits") for start in range(0, parts, step))
+    return [sc.broadcast({r["part"]: bytes(r["bits"]) for r in rows.collect()}) for rows in chosen]
+
+
+def ask_filter(bits: dict[int, bytes], parts: int, keys: np.ndarray) -> np.ndarray:
+    """The stored count of every key, from a filter that is at hand."""
+    found = np.zeros(len(keys), dtype=np.int64)
+    distinct, numbers = np.unique(keys.view(np.uint64), return_inverse=True)
+    part = (distinct >> np.uint64(40)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    present, starts = np.unique(part[order], return_index=True)
+    for number, at in zip(present.tolist(), np.split(order, starts[1:])):
+        if number in bits:
+            found[at] = stored_counts(np.frombuffer(bits[number], dtype=np.uint8), distinct[at])
+    return found[numbers]
+
+
 def common_pairs(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Keys (sorted) and counts of the most common pairs, fewer than ``COMMON_PAIRS``."""
     rows = pairs.where(F.length("pairs") > 0).select("pairs", "counts").collect()
@@ -220,7 +242,7 @@ def common_pairs(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], counts[order]
 
 
-def score_texts(docs: DataFrame, training: Column, common_words: int = 1 << 17, strength: float = 50.0) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, common_words: int = 1 << 17, strength: float = 50.0, most_bytes: int = 256 << 20) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score for every row of ``docs`` (doc_id, text).
 
     The model learns from the rows where ``training`` holds.  ``base_score`` uses
@@ -236,6 +258,9 @@ def score_texts(docs: DataFrame, training: Column, common_words: int = 1 << 17,
     parts = 1 + tokens // PART_TOKENS
     pairs = build_filter(chosen, tokens, parts)
     shared = sc.broadcast((common, common_pairs(pairs)))
+    size = pairs.agg(F.coalesce(F.sum(F.length("bits")), F.lit(0))).first()[0]
+    at_hand = size <= most_bytes
+    held = broadcast_filter(pairs, parts, size) if at_hand else []
     total = float(tokens + vocabulary + 1)
     log_total = float(np.log10(total))
 
@@ -244,6 +269,7 @@ def score_texts(docs: DataFrame, training: Column, common_words: int = 1 << 17,
 
     def run(batches):
         words, frequent = shared.value
+        bits = {part: values for b in held for part, values in b.value.items()}
         for batch in batches:
             sums, rare, rare_pairs, lengths = [], [], [], []
             for _, hashes, numbers, starts in hashed_tokens(batch.column("text").to_pylist()):
@@ -252,7 +278,12 @@ def score_texts(docs: DataFrame, training: Column, common_words: int = 1 << 17,
                 each = np.diff(np.append(starts, len(numbers)))
                 missing = own == 0
                 add = lambda values: np.add.reduceat(values, starts)
-                seen = np.where(missing, 0, look_up(keys, *frequent))
+                known = look_up(keys, *frequent)
+                if at_hand:
+                    asked = missing | (known == 0)
+                    known[asked] = ask_filter(bits, parts, keys[asked])
+                    keys = known
+                seen = np.where(missing, 0, known)
                 # Every token of a text, its end included, stands before exactly one other.
                 context = np.log10(strength / (own + strength))
                 sums.append((each, add((~missing).astype(np.int64)), add(np.log10(own + 1.0)) - each * log_total, add(context + gain(seen, own))))
@@ -302,13 +333,18 @@ def score_texts(docs: DataFrame, training: Column, common_words: int = 1 << 17,
     schema = f"doc_id {types['doc_id']}, key long, n_tokens long, n_common long, common_score double, common_extra double, h array<long>, pair array<long>"
     scored = materialize(keyed.mapInArrow(run, schema))
 
-    # Words too rare for the broadcast table are looked up in all other counts.
+    # Words too rare for the broadcast table are looked up in all other counts.  ``pair`` is how often the
+    # pair was seen, if the filter is at hand, else its key.
     asked = scored.where(F.size("h") > 0).select("key", F.inline(F.arrays_zip("h", "pair")))
-    rare = materialize(asked.join(counts.where(F.col("c") < least), "h").select("key", "pair", "c"))
-    question = "part long, pairs binary, texts binary, own binary"
-    questions = keyed.select("key", "text").mapInArrow(ask, question).union(rare.mapInArrow(ask_rare, question))
-    sent = pairs.select("part", "bits").unionByName(questions, allowMissingColumns=True)
-    gains = sent.repartition("part").sortWithinPartitions("part", F.col("bits").isNull()).mapInArrow(answer, "key long, extra double")
+    rare = asked.join(counts.where(F.col("c") < least), "h").select("key", "pair", "c")
+    if at_hand:
+        gains = rare.select("key", F.log10(1 + F.col("pair") * total / ((F.col("c") + 1) * strength)).alias("extra"))
+    else:
+        rare = materialize(rare)
+        question = "part long, pairs binary, texts binary, own binary"
+        questions = keyed.select("key", "text").mapInArrow(ask, question).union(rare.mapInArrow(ask_rare, question))
+        sent = pairs.select("part", "bits").unionByName(questions, allowMissingColumns=True)
+        gains = sent.repartition("part").sortWithinPartitions("part", F.col("bits").isNull()).mapInArrow(answer, "key long, extra double")
 
     # Repeated rows share a key: their sums are divided among them.
     sums = (
