@@ -7,7 +7,7 @@ A count is read back by asking for (pair, 1), (pair, 2) and so on until one is m
 
 The filter is cut into parts by the pairs' hashes, about one for every ``PART_TOKENS``
 tokens of training text.  Each part gets ``MEMBER_BITS`` bits for every member it
-really holds, so that one question in a thousand is wrongly answered with yes,
+really holds, so that about one question in a thousand is wrongly answered with yes,
 whatever the size of the text.  A filter of up to ``most_bytes`` is broadcast, and every
 worker asks its own copy.  A larger one stays where its parts are, and the questions are
 sent to them.  The scores are the same either way.
@@ -33,12 +33,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm.batches import table
+from emporia.llm.batches import by_size, table
 from emporia.operators.lineage import materialize
 
 END = b"\n"  # no word holds a line break
-PROBES = 4
-MEMBER_BITS = 20
+PROBES = 5
+MEMBER_BITS = 16
 PART_TOKENS = 1 << 19
 COMMON_PAIRS = 1 << 20
 STEPS = np.unique(np.round(2.0 ** (np.arange(120) / 2)).astype(np.int64))  # 1, 2, 3, 4, 6, 8, 11, 16 ...
@@ -96,7 +96,7 @@ def word_counts(training: DataFrame) -> DataFrame:
 
     def run(batches):
         tally = Tally()
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             for _, hashes, numbers, _ in hashed_tokens(batch.column("text").to_pylist()):
                 yield from tally.add(hashes, np.bincount(numbers, minlength=len(hashes)))
         yield from tally.rest()
@@ -194,7 +194,7 @@ def build_filter(training: DataFrame, tokens: int, parts: int) -> DataFrame:
     def count(batches):
         tally = Tally()
         packed = lambda tallied: (x for t in tallied for x in by_part(parts, t.column("h").to_numpy(), counts=t.column("c").to_numpy()))
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             for _, hashes, numbers, starts in hashed_tokens(batch.column("text").to_pylist()):
                 keys, counts = np.unique(pair_keys(hashes, numbers, starts), return_counts=True)
                 yield from packed(tally.add(keys.view(np.int64), counts))
@@ -213,15 +213,31 @@ def build_filter(training: DataFrame, tokens: int, parts: int) -> DataFrame:
     return materialize(counted.repartition("part").sortWithinPartitions("part").mapInArrow(fill, "part long, bits binary, pairs binary, counts binary"))
 
 
-def broadcast_filter(pairs: DataFrame, parts: int, size: int, step_bytes: int = 32 << 20) -> list:
-    """Broadcasts of a few parts each, as {part: bits}, so that the driver never holds the whole filter of ``size`` bytes."""
+def broadcast_filter(pairs: DataFrame, parts: int, size: int, step_bytes: int = 40 << 20) -> list:
+    """Broadcasts of some parts each, so that the driver never holds the whole filter of ``size`` bytes.
+
+    Each is the parts' numbers, where their bits end, and all bits in one piece, which a worker gives
+    back to the system in one piece as well.
+    """
     step = max(1, parts * step_bytes // max(size, 1))
     sc = pairs.sparkSession.sparkContext
-    chosen = (pairs.where(F.col("part").between(start, start + step - 1)).select("part", "bits") for start in range(0, parts, step))
-    return [sc.broadcast({r["part"]: bytes(r["bits"]) for r in rows.collect()}) for rows in chosen]
+    held = []
+    for start in range(0, parts, step):
+        rows = pairs.where(F.col("part").between(start, start + step - 1)).select("part", "bits").toArrow()
+        bits = rows.column("bits").to_pylist()
+        held.append(sc.broadcast((rows.column("part").to_pylist(), np.cumsum([len(b) for b in bits]).tolist(), b"".join(bits))))
+    return held
+
+
+def parts_at_hand(held: list) -> dict[int, np.ndarray]:
+    """The bits of every part in the broadcasts."""
+    found = {}
+    for numbers, ends, bits in (b.value for b in held):
+        found |= {n: np.frombuffer(bits, np.uint8, end - start, start) for n, start, end in zip(numbers, [0, *ends], ends) if end > start}
+    return found
 
 
-def ask_filter(bits: dict[int, bytes], parts: int, keys: np.ndarray) -> np.ndarray:
+def ask_filter(bits: dict[int, np.ndarray], parts: int, keys: np.ndarray) -> np.ndarray:
     """The stored count of every key, from a filter that is at hand."""
     found = np.zeros(len(keys), dtype=np.int64)
     distinct, numbers = np.unique(keys.view(np.uint64), return_inverse=True)
@@ -230,7 +246,7 @@ def ask_filter(bits: dict[int, bytes], parts: int, keys: np.ndarray) -> np.ndarr
     present, starts = np.unique(part[order], return_index=True)
     for number, at in zip(present.tolist(), np.split(order, starts[1:])):
         if number in bits:
-            found[at] = stored_counts(np.frombuffer(bits[number], dtype=np.uint8), distinct[at])
+            found[at] = stored_counts(bits[number], distinct[at])
     return found[numbers]
 
 
@@ -269,8 +285,8 @@ def score_texts(docs: DataFrame, training: Column, common_words: int = 1 << 17,
 
     def run(batches):
         words, frequent = shared.value
-        bits = {part: values for b in held for part, values in b.value.items()}
-        for batch in batches:
+        bits = parts_at_hand(held)
+        for batch in by_size(batches, "text"):
             sums, rare, rare_pairs, lengths = [], [], [], []
             for _, hashes, numbers, starts in hashed_tokens(batch.column("text").to_pylist()):
                 own = look_up(hashes, *words)[numbers]
@@ -301,7 +317,7 @@ def score_texts(docs: DataFrame, training: Column, common_words: int = 1 << 17,
     def ask(batches):
         """Questions for the pairs whose second word is in the broadcast table, but not the pair."""
         words, frequent = shared.value
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             texts = batch.column("key").to_numpy()
             for first, hashes, numbers, starts in hashed_tokens(batch.column("text").to_pylist()):
                 own = look_up(hashes, *words)[numbers]
