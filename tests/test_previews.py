@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal as D
 
-from emporia.plans import marts, quality
+from emporia.plans import clean, marts, quality
 from emporia.sources.schemas import RAW_SCHEMAS
 from emporia.sources.tables import Tables, register_views
 from tests.compare import assert_same_rows
@@ -53,3 +53,11 @@ def test_reconciliation(spark):
     assert_same_rows(got, [*revenue, ("customer_revenue", D("163.90"), D("163.90"), True), ("delivery_split", D("4.00"), D("4.00"), True)])
     none = Tables(**{**dict(t.items()), "order_items": t.order_items.where("false")})
     assert {tuple(r)[1:] for r in marts.kpi_reconciliation(spark, none).where("check_name <> 'delivery_split'").collect()} == {(D("0.00"), D("0.00"), True)}
+
+
+def test_product_dimension_agrees_with_the_cleaned_products(spark):
+    t = small_tables(spark)
+    columns = ["product_id", "category_name"]
+    got, expected = (f(spark, t).select(columns).collect() for f in (marts.dim_products, clean.clean_products))
+    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected])
+    assert ("p3", "Unknown") in [tuple(r) for r in got]
