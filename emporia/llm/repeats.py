@@ -4,7 +4,7 @@ Every string of ``length`` bytes is called a window.  A window that starts at tw
 places, in one document or in two, is a repeat, and all bytes in repeats go.
 
 Windows meet without being sent around one by one.  Each has a seed, the
-``seed_bytes`` inside it with the smallest hash, so equal windows have equal seeds at
+``seed_length`` bytes inside it with the smallest hash, so equal windows have equal seeds at
 the same offset.  Neighbouring windows share their seed and travel as one stretch:
 
 1. Seeds are counted.  A stretch whose seed occurs once holds no repeat.
@@ -12,8 +12,11 @@ the same offset.  Neighbouring windows share their seed and travel as one stretc
 3. The other stretches with a common seed are put side by side in one text, in which
    the seed is a single symbol.  In its suffix array equal windows are neighbours.
 
-A seed with so many different stretches that their text would pass ``most_symbols``
-has its windows counted by Spark instead, with the same result.
+A seed that occurs more than ``most_uses`` times would be too much for one task.  The
+windows of its stretches are counted by Spark instead, with the same result.
+
+The same steps find passages of many words: a text is then a row of 32-bit word
+hashes, and a window a number of words, however long these are.
 
 Null and empty texts have no windows, nor have texts below ``length`` bytes.
 Repeated rows repeat each other.  Rows are told apart by a 64-bit hash of id and text.
@@ -22,6 +25,7 @@ Repeated rows repeat each other.  Rows are told apart by a 64-bit hash of id and
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,6 +33,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emporia.llm.batches import add_columns, table
 from emporia.llm.suffix_array import suffix_array
@@ -39,6 +44,7 @@ PLACE_BITS = 21
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 63, 256, dtype=np.uint64)
 STRETCH = ["key", "lo", "hi", "at", "seed", "whole", "n"]
+WORD_BYTES = 4  # of a word's hash
 
 
 def powers(base: int, count: int) -> np.ndarray:
@@ -54,10 +60,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class StretchFinder:
-    """Cuts texts into stretches of neighbouring windows with a common seed."""
+    """Cuts texts into stretches of neighbouring windows with a common seed.
+
+    Lengths and places count symbols of ``unit`` bytes.
+    """
 
-    def __init__(self, length: int, seed_bytes: int):
-        self.length, self.seed_bytes = length, seed_bytes
+    def __init__(self, length: int, seed_length: int, unit: int = 1):
+        self.length, self.seed_length, self.unit = length, seed_length, unit
         self.up, self.down = powers(BASE, BLOCK + length), powers(pow(BASE, -1, 1 << 64), BLOCK + length)
 
     def stretches(self, text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
@@ -66,15 +75,17 @@ class StretchFinder:
         Stretches that occur more than once in a block come once, with their number;
         all their places are given as further rows with zero occurrences.
         """
-        for start in range(0, len(text) - self.length + 1, BLOCK):
-            data = np.frombuffer(text, dtype=np.uint8)[start : start + BLOCK + self.length - 1]
+        symbols = np.frombuffer(text, dtype=f"<u{self.unit}")
+        for start in range(0, len(symbols) - self.length + 1, BLOCK):
+            data = symbols[start : start + BLOCK + self.length - 1]
+            values = BYTE_VALUES[data] if self.unit == 1 else mix(data.astype(np.uint64) + np.uint64(BASE))
             sums = np.zeros(len(data) + 1, dtype=np.uint64)
-            np.cumsum(BYTE_VALUES[data] * self.up[: len(data)], out=sums[1:])
-            count = len(data) - self.seed_bytes + 1
-            seeds = mix((sums[self.seed_bytes :] - sums[:count]) * self.down[:count])
+            np.cumsum(values * self.up[: len(data)], out=sums[1:])
+            count = len(data) - self.seed_length + 1
+            seeds = mix((sums[self.seed_length :] - sums[:count]) * self.down[:count])
             # Hash above place: the minimum over a window's seeds tells both, equal hashes give the first.
             least = (seeds >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | np.arange(count, dtype=np.uint64)
-            width, reach = self.length - self.seed_bytes + 1, 1
+            width, reach = self.length - self.seed_length + 1, 1
             while reach < width:
                 step = min(reach, width - reach)
                 least = np.minimum(least[:-step], least[step:])
@@ -94,11 +105,11 @@ class StretchFinder:
             yield start + lo, start + hi, start + at, seed.view(np.int64), whole.view(np.int64), times
 
 
-def find_stretches(rows: DataFrame, length: int, seed_bytes: int) -> DataFrame:
+def find_stretches(rows: DataFrame, length: int, seed_length: int, unit: int) -> DataFrame:
     """The stretches of all texts (key, text as bytes)."""
 
     def run(batches):
-        finder = StretchFinder(length, seed_bytes)
+        finder = StretchFinder(length, seed_length, unit)
         for batch in batches:
             parts = [(np.full(len(s[0]), key), *s) for key, text in zip(batch.column("key").to_pylist(), batch.column("text")) if text.is_valid for s in finder.stretches(text.as_buffer())]
             if parts:
@@ -107,21 +118,22 @@ def find_stretches(rows: DataFrame, length: int, seed_bytes: int) -> DataFrame:
     return rows.mapInArrow(run, ", ".join(f"{c} long" for c in STRETCH))
 
 
-def shared_stretches(stretches: DataFrame) -> DataFrame:
-    """Stretches whose seed occurs elsewhere: (key, lo, hi, at, seed, repeated, compare).
+def shared_stretches(stretches: DataFrame, most_uses: int) -> DataFrame:
+    """Stretches whose seed occurs elsewhere: (key, lo, hi, at, seed, common, repeated, compare).
 
     ``repeated`` ones hold only repeats.  One of each kind of stretch that has a
-    different one beside it is to be compared with that.
+    different one beside it is to be compared with that.  ``common`` tells that the seed
+    occurs more than ``most_uses`` times.
     """
     seeds = stretches.where("n > 0").groupBy("seed").agg(F.sum("n").alias("uses"), F.min("whole").alias("a"), F.max("whole").alias("b"))
-    mixed = seeds.where("uses > 1").select("seed", (F.col("a") != F.col("b")).alias("mixed"))
+    mixed = seeds.where("uses > 1").select("seed", (F.col("a") != F.col("b")).alias("mixed"), (F.col("uses") > most_uses).alias("common"))
     found = materialize(stretches.where("n > 0").join(mixed, "seed"))
     kinds = found.where("mixed").groupBy("seed", "whole").agg(F.sum("n").alias("copies"), F.min(F.struct("key", "lo")).alias("one"))
     repeated = ~F.col("mixed") | (F.col("copies") > 1)
     compare = F.coalesce(F.struct("key", "lo") == F.col("one"), F.lit(False))
-    place = ["key", "lo", "hi", "at", "seed"]
+    place = ["key", "lo", "hi", "at", "seed", "common"]
     judged = found.join(kinds, ["seed", "whole"], "left").select(*place, repeated.alias("repeated"), compare.alias("compare"))
-    return judged.union(stretches.where("n = 0").select(*place, F.lit(True), F.lit(False)))
+    return judged.union(stretches.where("n = 0").select(*place[:-1], F.lit(False), F.lit(True), F.lit(False)))
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -135,7 +147,7 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def repeated_windows(pieces: list[tuple[bytes, bytes, int]], window: int) -> list[np.ndarray]:
+def repeated_windows(pieces: list[tuple[bytes, bytes, int]], window: int, unit: int = 1) -> list[np.ndarray]:
     """Which windows of each piece occur again in the pieces, by a suffix array of them all.
 
     A piece is what stands before and after the common seed, and its number of
@@ -143,18 +155,19 @@ def repeated_windows(pieces: list[tuple[bytes, bytes, int]], window: int) -> lis
     """
     text: list[int] = []
     valid, starts = [], []
+    symbols = lambda data: (np.frombuffer(data, dtype=f"<u{unit}").astype(np.int64) + 2).tolist()
     for left, right, windows in pieces:
         starts.append(len(text))
-        text += [c + 2 for c in left]
+        text += symbols(left)
         text.append(1)  # the seed
-        text += [c + 2 for c in right]
-        text.append(258)
+        text += symbols(right)
+        text.append(2 + (1 << 8 * unit))
         valid.append(np.arange(len(text) - starts[-1]) < windows)
     text.append(0)
     valid = np.append(np.concatenate(valid), False)
     order = np.array(suffix_array(text))
     order = order[valid[order]]
-    views = sliding_window_view(np.array(text, dtype=np.uint16), window)
+    views = sliding_window_view(np.array(text, dtype=np.uint16 if unit == 1 else np.int64), window)
     same = np.zeros(len(order) + 1, dtype=bool)
     for at in range(0, len(order) - 1, 1 << 16):
         part = order[at : at + (1 << 16) + 1]
@@ -164,51 +177,56 @@ def repeated_windows(pieces: list[tuple[bytes, bytes, int]], window: int) -> lis
     return [again[s : s + windows] for s, (_, _, windows) in zip(starts, pieces)]
 
 
-def compare_pieces(pieces: DataFrame, length: int, seed_bytes: int, most_symbols: int) -> DataFrame:
-    """(key, start, end) of the repeats among ``pieces`` (seed, key, lo, windows, left, right)."""
-    window = length - seed_bytes + 1
+def in_suffix_arrays(pieces: DataFrame, length: int, window: int, unit: int) -> DataFrame:
+    """(key, start, end) of the repeats among ``pieces``, each seed's being compared in one task."""
+
+    def spans(held: list[dict]) -> list[tuple[int, int, int]]:
+        if len(held) < 2:
+            return []
+        found = []
+        for row, again in zip(held, repeated_windows([(r["left"], r["right"], r["windows"]) for r in held], window, unit)):
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], again, [False]])))
+            found += [(row["key"], row["lo"] + int(a), row["lo"] + int(b) - 1 + length) for a, b in zip(edges[::2], edges[1::2])]
+        return found
+
+    def as_batch(found):
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else ((), (), ()))], names=["key", "start", "end"])
 
     def run(batches):
-        seed, held, symbols = None, [], 0
+        seed, held = None, []
         for batch in batches:
-            spans, windows = [], []
+            found = []
             for row in batch.to_pylist():
                 if row["seed"] != seed:
-                    spans += by_suffix_array(held) if symbols <= most_symbols else []
-                    seed, held, symbols = row["seed"], [], 0
-                symbols += len(row["left"]) + len(row["right"]) + 2
+                    found += spans(held)
+                    seed, held = row["seed"], []
                 held.append(row)
-                if symbols > most_symbols:
-                    windows += [w for r in held for w in each_window(r)]
-                    held = []
-            yield as_batch(spans, windows)
-        yield as_batch(by_suffix_array(held) if symbols <= most_symbols else [], [])
+            yield as_batch(found)
+        yield as_batch(spans(held))
 
-    def by_suffix_array(held):
-        if len(held) < 2:
-            return []
-        spans = []
-        for row, again in zip(held, repeated_windows([(r["left"], r["right"], r["windows"]) for r in held], window)):
-            edges = np.flatnonzero(np.diff(np.concatenate([[False], again, [False]])))
-            spans += [(row["key"], row["lo"] + int(a), row["lo"] + int(b) - 1 + length) for a, b in zip(edges[::2], edges[1::2])]
-        return spans
+    # With a number of its own, Spark does not merge these few rows with much work each into a few tasks.
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pieces.repartition(tasks, "seed").sortWithinPartitions("seed").mapInArrow(run, "key long, start long, end long")
 
-    def each_window(row):
-        text = row["left"] + row["seed"].to_bytes(8, "little", signed=True) + row["right"]
-        for i in range(row["windows"]):
-            yield row["key"], row["lo"] + i, hashlib.blake2b(text[i : i + window + 7], digest_size=16).digest()
 
-    def as_batch(spans, windows):
-        key, start, end = zip(*spans) if spans else ((), (), ())
-        more, place, digest = zip(*windows) if windows else ((), (), ())
-        columns = [pa.array(key + more, pa.int64()), pa.array(start + place, pa.int64()), pa.array(end + tuple(p + length for p in place), pa.int64()), pa.array((None,) * len(key) + digest, pa.binary())]
-        return pa.RecordBatch.from_arrays(columns, names=["key", "start", "end", "window"])
+def by_counting(pieces: DataFrame, length: int, window: int, unit: int) -> DataFrame:
+    """The same as ``in_suffix_arrays``, from the number of times that each window occurs."""
 
-    dealt = pieces.repartition("seed").sortWithinPartitions("seed")
-    found = materialize(dealt.mapInArrow(run, "key long, start long, end long, window binary"))
-    open_windows = found.where("window is not null")
-    counted = open_windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return found.where("window is null").drop("window").union(open_windows.join(counted, "window").select("key", "start", "end"))
+    def run(batches):
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                keys, starts, digests = [], [], []
+                for row in batch.slice(first, 500).to_pylist():
+                    text = row["left"] + row["seed"].to_bytes(8, "little", signed=True) + row["right"]
+                    size = (window - 1) * unit + 8
+                    keys += [row["key"]] * row["windows"]
+                    starts += range(row["lo"], row["lo"] + row["windows"])
+                    digests += [hashlib.blake2b(text[i * unit : i * unit + size], digest_size=16).digest() for i in range(row["windows"])]
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(starts, pa.int64()), pa.array(digests, pa.binary())], names=["key", "start", "window"])
+
+    windows = materialize(pieces.mapInArrow(run, "key long, start long, window binary"))
+    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return windows.join(again, "window").select("key", "start", (F.col("start") + length).alias("end"))
 
 
 def finish_texts(
@@ -216,24 +234,26 @@ def finish_texts(
     fields: str,
     finish: Callable[[bytes, list[tuple[int, int]]], tuple],
     length: int = 400,
-    seed_bytes: int = 256,
-    most_symbols: int = 1 << 20,
+    seed_length: int = 256,
+    most_uses: int = 1000,
+    unit: int = 1,
 ) -> DataFrame:
     """``docs`` with ``text`` replaced by new columns (``fields``, a DDL list).
 
     ``finish(text, spans)`` makes their values from a text's bytes and the places of
-    its repeats (start, end; sorted, apart from each other).
+    its repeats (start, end; sorted, apart from each other).  Lengths and places count
+    symbols of ``unit`` bytes.
     """
-    data = F.coalesce("text", F.lit("")).cast("binary")
+    data = F.coalesce(F.col("text").cast("binary"), F.lit("").cast("binary"))
     others = F.struct(F.lit(0).alias("__"), *[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), others.alias("row"), data.alias("text"))
-    stretches = materialize(find_stretches(rows.select("key", "text").where(F.octet_length("text") >= length), length, seed_bytes))
-    places = F.struct("lo", "hi", "at", "seed", "repeated", "compare")
-    shared = shared_stretches(stretches).groupBy("key").agg(F.collect_list(places).alias("shared")).withColumnRenamed("key", "__key")
+    stretches = materialize(find_stretches(rows.select("key", "text").where(F.octet_length("text") >= length * unit), length, seed_length, unit))
+    places = F.struct("lo", "hi", "at", "seed", "common", "repeated", "compare")
+    shared = shared_stretches(stretches, most_uses).groupBy("key").agg(F.collect_list(places).alias("shared")).withColumnRenamed("key", "__key")
 
     def piece(text, p):
-        left, right = text[p["lo"] : p["at"]], text[p["at"] + seed_bytes : p["hi"] + length]
-        return {"seed": p["seed"], "lo": p["lo"], "windows": p["hi"] - p["lo"] + 1, "left": left, "right": right}
+        left, right = text[p["lo"] * unit : p["at"] * unit], text[(p["at"] + seed_length) * unit : (p["hi"] + length) * unit]
+        return {"seed": p["seed"], "common": p["common"], "lo": p["lo"], "windows": p["hi"] - p["lo"] + 1, "left": left, "right": right}
 
     # One pass finishes all texts but those with stretches still to be compared.
     def first_pass():
@@ -251,15 +271,16 @@ def finish_texts(
 
         return compute
 
-    made = f"struct<{', '.join(f.strip().replace(' ', ':', 1) for f in fields.split(','))}>"
-    names = [f.split()[0] for f in fields.split(",")]
+    new = T.StructType.fromDDL(fields)
+    made, names = new.simpleString(), new.names
     span = "array<struct<start:long,end:long>>"
     met = rows.join(shared, rows["key"] == shared["__key"], "left").select("key", "row", F.struct("text", "shared").alias("__in"))
-    columns = f"made {made}, text binary, spans {span}, pieces array<struct<seed:long,lo:long,windows:long,left:binary,right:binary>>"
+    columns = f"made {made}, text binary, spans {span}, pieces array<struct<seed:long,common:boolean,lo:long,windows:long,left:binary,right:binary>>"
     judged = materialize(add_columns(met, columns, first_pass, text="__in", drop=("__in",)))
 
     pieces = judged.select("key", F.explode("pieces").alias("p")).select("key", "p.*")
-    compared = compare_pieces(pieces, length, seed_bytes, most_symbols)
+    window = length - seed_length + 1  # the seed being one symbol
+    compared = in_suffix_arrays(pieces.where("not common"), length, window, unit).union(by_counting(pieces.where("common"), length, window, unit))
     late = compared.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("late"))
 
     def last_pass():
@@ -281,11 +302,32 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     return finish_texts(docs, "text string", lambda text, spans: (without_spans(text, spans).decode("utf-8", "replace"),), length).select(*[f"`{c}`" for c in docs.columns])
 
 
+def word_hashes(docs: DataFrame) -> DataFrame:
+    """``docs`` with each text replaced by the hashes of its words, ``WORD_BYTES`` each."""
+    hashes = lambda text: np.array([zlib.crc32(w) for w in (text or "").encode().split()], dtype=f"<u{WORD_BYTES}").tobytes()
+    hashed = add_columns(docs, "__hashes binary", lambda: lambda texts: [[hashes(t) for t in texts]], drop=("text",))
+    return hashed.withColumnRenamed("__hashes", "text")
+
+
+def find_passages(docs: DataFrame, words: int = 50) -> DataFrame:
+    """``docs`` with ``text`` replaced by ``passages``: the places (start, end, counted in words) of runs of at least ``words`` words that stand elsewhere too.
+
+    Words are the runs between blanks.  Unlike a limit in bytes, this one treats short and
+    long words alike, and differences in blanks and line ends do not matter.
+    """
+    places = lambda text, spans: ([{"start": s, "end": e} for s, e in spans],)
+    return finish_texts(word_hashes(docs), "passages array<struct<start:long,end:long>>", places, words, max(1, words * 16 // 25), unit=WORD_BYTES)
+
+
 def repeats_report(spark: SparkSession, source: str) -> DataFrame:
-    """Per document: its bytes, those in repeats of 400 bytes, the runs they form, and a digest of what is left."""
+    """Per document: its bytes, those in repeats of 400 bytes, the runs they form, a digest of what is left, and its words in passages of 50 words that stand elsewhere too."""
 
     def finish(text, spans):
         return len(text), sum(e - s for s, e in spans), len(spans), hashlib.sha256(without_spans(text, spans)).hexdigest()
 
-    docs = table(spark, source, "documents").select("doc_id", "text")
-    return finish_texts(docs, "n_bytes long, n_removed long, n_spans long, kept_sha256 string", finish)
+    docs = table(spark, source, "documents").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_hash"))
+    removed = finish_texts(docs, "n_bytes long, n_removed long, n_spans long, kept_sha256 string", finish)
+    words = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
+    # Repeated rows have one hash and one result.
+    passages = find_passages(docs).groupBy("row_hash").agg(F.max(words).alias("n_passage_words"))
+    return removed.join(passages, "row_hash").drop("row_hash")
