@@ -16,7 +16,8 @@ A seed that occurs more than ``most_uses`` times would be too much for one task.
 windows of its stretches are counted by Spark instead, with the same result.
 
 The same steps find passages of many words: a text is then a row of 32-bit word
-hashes, and a window a number of words, however long these are.
+hashes, and a window a number of words, however long these are.  Both kinds of windows
+can be looked for at once; the last bit of a seed's hash tells them apart.
 
 Null and empty texts have no windows, nor have texts below ``length`` bytes.
 Repeated rows repeat each other.  Rows are told apart by a 64-bit hash of id and text.
@@ -27,6 +28,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,14 +61,38 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+class Windows(NamedTuple):
+    """Which strings are to be found: how many bytes or words they have, and how many of these are their seed."""
+
+    length: int = 400
+    seed: int = 256
+    of_words: bool = False
+
+    @property
+    def unit(self) -> int:
+        return WORD_BYTES if self.of_words else 1
+
+    @property
+    def symbols(self) -> int:
+        """Length with the seed as a single symbol."""
+        return self.length - self.seed + 1
+
+
+def word_hashes(text: bytes) -> bytes:
+    """The hashes of a text's words, the runs between blanks; ``WORD_BYTES`` each."""
+    return np.array([zlib.crc32(w) for w in text.split()], dtype=f"<u{WORD_BYTES}").tobytes()
+
+
 class StretchFinder:
     """Cuts texts into stretches of neighbouring windows with a common seed.
 
-    Lengths and places count symbols of ``unit`` bytes.
+    Places count bytes or words.
     """
 
-    def __init__(self, length: int, seed_length: int, unit: int = 1):
-        self.length, self.seed_length, self.unit = length, seed_length, unit
+    def __init__(self, kind: Windows):
+        self.length, self.seed_length, self.unit = kind.length, kind.seed, kind.unit
+        self.mark = np.uint64(kind.of_words)
+        length = kind.length
         self.up, self.down = powers(BASE, BLOCK + length), powers(pow(BASE, -1, 1 << 64), BLOCK + length)
 
     def stretches(self, text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
@@ -94,24 +120,28 @@ class StretchFinder:
             lo, hi = np.append(0, cuts), np.append(cuts, len(least)) - 1
             at = (least[lo] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
             whole = mix((sums[hi + self.length] - sums[lo]) * self.down[lo]) + (at - lo).astype(np.uint64) * np.uint64(BASE)
-            seed, times = seeds[at], np.ones(len(lo), dtype=np.int64)
+            seed, times = seeds[at] >> np.uint64(1) << np.uint64(1) | self.mark, np.ones(len(lo), dtype=np.int64)
             distinct, firsts, numbers, counts = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
             if len(distinct) < len(whole):
                 again = np.flatnonzero(counts[numbers] > 1)
                 runs = np.split(again, np.flatnonzero(np.diff(again) > 1) + 1)
                 zero = np.zeros(len(runs), dtype=np.int64)
-                yield start + lo[[r[0] for r in runs]], start + hi[[r[-1] for r in runs]], zero, zero, zero, zero
+                yield start + lo[[r[0] for r in runs]], start + hi[[r[-1] for r in runs]], zero, zero + int(self.mark), zero, zero
                 lo, hi, at, seed, whole, times = lo[firsts], hi[firsts], at[firsts], seed[firsts], distinct, counts
             yield start + lo, start + hi, start + at, seed.view(np.int64), whole.view(np.int64), times
 
 
-def find_stretches(rows: DataFrame, length: int, seed_length: int, unit: int) -> DataFrame:
+def find_stretches(rows: DataFrame, kinds: dict[bool, Windows]) -> DataFrame:
     """The stretches of all texts (key, text as bytes)."""
 
     def run(batches):
-        finder = StretchFinder(length, seed_length, unit)
+        finders = [StretchFinder(kind) for kind in kinds.values()]
         for batch in batches:
-            parts = [(np.full(len(s[0]), key), *s) for key, text in zip(batch.column("key").to_pylist(), batch.column("text")) if text.is_valid for s in finder.stretches(text.as_buffer())]
+            parts = []
+            for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
+                data = text.as_py()
+                for finder in finders:
+                    parts += [(np.full(len(s[0]), key), *s) for s in finder.stretches(word_hashes(data) if finder.mark else data)]
             if parts:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names=STRETCH)
 
@@ -177,20 +207,21 @@ def repeated_windows(pieces: list[tuple[bytes, bytes, int]], window: int, unit:
     return [again[s : s + windows] for s, (_, _, windows) in zip(starts, pieces)]
 
 
-def in_suffix_arrays(pieces: DataFrame, length: int, window: int, unit: int) -> DataFrame:
-    """(key, start, end) of the repeats among ``pieces``, each seed's being compared in one task."""
+def in_suffix_arrays(pieces: DataFrame, kinds: dict[bool, Windows]) -> DataFrame:
+    """(key, of_words, start, end) of the repeats among ``pieces``, each seed's being compared in one task."""
 
-    def spans(held: list[dict]) -> list[tuple[int, int, int]]:
+    def spans(held: list[dict]) -> list[tuple[int, bool, int, int]]:
         if len(held) < 2:
             return []
-        found = []
-        for row, again in zip(held, repeated_windows([(r["left"], r["right"], r["windows"]) for r in held], window, unit)):
+        found, kind = [], kinds[held[0]["seed"] & 1]
+        for row, again in zip(held, repeated_windows([(r["left"], r["right"], r["windows"]) for r in held], kind.symbols, kind.unit)):
             edges = np.flatnonzero(np.diff(np.concatenate([[False], again, [False]])))
-            found += [(row["key"], row["lo"] + int(a), row["lo"] + int(b) - 1 + length) for a, b in zip(edges[::2], edges[1::2])]
+            found += [(row["key"], kind.of_words, row["lo"] + int(a), row["lo"] + int(b) - 1 + kind.length) for a, b in zip(edges[::2], edges[1::2])]
         return found
 
     def as_batch(found):
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else ((), (), ()))], names=["key", "start", "end"])
+        types = pa.int64(), pa.bool_(), pa.int64(), pa.int64()
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found) if found else [()] * 4, types)], names=["key", "of_words", "start", "end"])
 
     def run(batches):
         seed, held = None, []
@@ -206,86 +237,95 @@ def in_suffix_arrays(pieces: DataFrame, length: int, window: int, unit: int) ->
 
     # With a number of its own, Spark does not merge these few rows with much work each into a few tasks.
     tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pieces.repartition(tasks, "seed").sortWithinPartitions("seed").mapInArrow(run, "key long, start long, end long")
+    return pieces.repartition(tasks, "seed").sortWithinPartitions("seed").mapInArrow(run, "key long, of_words boolean, start long, end long")
 
 
-def by_counting(pieces: DataFrame, length: int, window: int, unit: int) -> DataFrame:
+def by_counting(pieces: DataFrame, kinds: dict[bool, Windows]) -> DataFrame:
     """The same as ``in_suffix_arrays``, from the number of times that each window occurs."""
+    names = ["key", "of_words", "start", "end", "window"]
 
     def run(batches):
         for batch in batches:
             for first in range(0, len(batch), 500):
-                keys, starts, digests = [], [], []
+                found = []
                 for row in batch.slice(first, 500).to_pylist():
+                    kind = kinds[row["seed"] & 1]
                     text = row["left"] + row["seed"].to_bytes(8, "little", signed=True) + row["right"]
-                    size = (window - 1) * unit + 8
-                    keys += [row["key"]] * row["windows"]
-                    starts += range(row["lo"], row["lo"] + row["windows"])
-                    digests += [hashlib.blake2b(text[i * unit : i * unit + size], digest_size=16).digest() for i in range(row["windows"])]
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(starts, pa.int64()), pa.array(digests, pa.binary())], names=["key", "start", "window"])
-
-    windows = materialize(pieces.mapInArrow(run, "key long, start long, window binary"))
+                    size = (kind.symbols - 1) * kind.unit + 8
+                    for i in range(row["windows"]):
+                        digest = hashlib.blake2b(text[i * kind.unit : i * kind.unit + size], digest_size=16).digest()
+                        found.append((row["key"], kind.of_words, row["lo"] + i, row["lo"] + i + kind.length, digest))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=names)
+
+    windows = materialize(pieces.mapInArrow(run, "key long, of_words boolean, start long, end long, window binary"))
     again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return windows.join(again, "window").select("key", "start", (F.col("start") + length).alias("end"))
+    return windows.join(again, "window").select(names[:-1])
 
 
 def finish_texts(
     docs: DataFrame,
     fields: str,
-    finish: Callable[[bytes, list[tuple[int, int]]], tuple],
-    length: int = 400,
-    seed_length: int = 256,
+    finish: Callable[..., tuple],
+    *windows: Windows,
     most_uses: int = 1000,
-    unit: int = 1,
 ) -> DataFrame:
     """``docs`` with ``text`` replaced by new columns (``fields``, a DDL list).
 
-    ``finish(text, spans)`` makes their values from a text's bytes and the places of
-    its repeats (start, end; sorted, apart from each other).  Lengths and places count
-    symbols of ``unit`` bytes.
+    ``finish(text, spans, ...)`` makes their values from a text's bytes and, for each of
+    ``windows`` (one of bytes, one of words, or both), the places of its repeats (start,
+    end; sorted, apart from each other; in bytes or words).
     """
-    data = F.coalesce(F.col("text").cast("binary"), F.lit("").cast("binary"))
+    kinds = {w.of_words: w for w in windows}
+    shortest = min(2 * w.length - 1 if w.of_words else w.length for w in windows)
+    data = F.coalesce("text", F.lit("")).cast("binary")
     others = F.struct(F.lit(0).alias("__"), *[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), others.alias("row"), data.alias("text"))
-    stretches = materialize(find_stretches(rows.select("key", "text").where(F.octet_length("text") >= length * unit), length, seed_length, unit))
+    stretches = materialize(find_stretches(rows.select("key", "text").where(F.octet_length("text") >= shortest), kinds))
     places = F.struct("lo", "hi", "at", "seed", "common", "repeated", "compare")
     shared = shared_stretches(stretches, most_uses).groupBy("key").agg(F.collect_list(places).alias("shared")).withColumnRenamed("key", "__key")
 
-    def piece(text, p):
-        left, right = text[p["lo"] * unit : p["at"] * unit], text[(p["at"] + seed_length) * unit : (p["hi"] + length) * unit]
+    def piece(data, p):
+        kind = kinds[p["seed"] & 1]
+        left, right = data[p["lo"] * kind.unit : p["at"] * kind.unit], data[(p["at"] + kind.seed) * kind.unit : (p["hi"] + kind.length) * kind.unit]
         return {"seed": p["seed"], "common": p["common"], "lo": p["lo"], "windows": p["hi"] - p["lo"] + 1, "left": left, "right": right}
 
+    def by_kind(spans):
+        """Each kind's spans (of_words, start, end)."""
+        return [merged([(s, e) for of_words, s, e in spans if of_words == kind]) for kind in kinds]
+
     # One pass finishes all texts but those with stretches still to be compared.
     def first_pass():
         def compute(found):
             made, rest, spans, pieces = [], [], [], []
             for x in found:
                 text, places = x["text"], x["shared"] or []
-                known = merged([(p["lo"], p["hi"] + length) for p in places if p["repeated"]])
+                known = [(p["seed"] & 1, p["lo"], p["hi"] + kinds[p["seed"] & 1].length) for p in places if p["repeated"]]
                 waits = any(p["compare"] and not p["repeated"] for p in places)
-                made.append(None if waits else dict(zip(names, finish(text, known))))
+                made.append(None if waits else dict(zip(names, finish(text, *by_kind(known)))))
                 rest.append(text if waits else None)
-                spans.append([{"start": s, "end": e} for s, e in known] if waits else None)
-                pieces.append([piece(text, p) for p in places if p["compare"]])
+                spans.append([{"of_words": bool(w), "start": s, "end": e} for w, s, e in known] if waits else None)
+                compared = [p for p in places if p["compare"]]
+                data = text, word_hashes(text) if any(p["seed"] & 1 for p in compared) else b""
+                pieces.append([piece(data[p["seed"] & 1], p) for p in compared])
             return [made, rest, spans, pieces]
 
         return compute
 
     new = T.StructType.fromDDL(fields)
     made, names = new.simpleString(), new.names
-    span = "array<struct<start:long,end:long>>"
+    span = "array<struct<of_words:boolean,start:long,end:long>>"
     met = rows.join(shared, rows["key"] == shared["__key"], "left").select("key", "row", F.struct("text", "shared").alias("__in"))
     columns = f"made {made}, text binary, spans {span}, pieces array<struct<seed:long,common:boolean,lo:long,windows:long,left:binary,right:binary>>"
     judged = materialize(add_columns(met, columns, first_pass, text="__in", drop=("__in",)))
 
     pieces = judged.select("key", F.explode("pieces").alias("p")).select("key", "p.*")
-    window = length - seed_length + 1  # the seed being one symbol
-    compared = in_suffix_arrays(pieces.where("not common"), length, window, unit).union(by_counting(pieces.where("common"), length, window, unit))
-    late = compared.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("late"))
+    compared = in_suffix_arrays(pieces.where("not common"), kinds).union(by_counting(pieces.where("common"), kinds))
+    late = compared.groupBy("key").agg(F.collect_list(F.struct("of_words", "start", "end")).alias("late"))
 
     def last_pass():
-        pairs = lambda spans: [(s["start"], s["end"]) for s in spans or []]
-        return lambda found: [[dict(zip(names, finish(x["text"], merged(pairs(x["spans"]) + pairs(x["late"]))))) for x in found]]
+        places = lambda x: [(s["of_words"], s["start"], s["end"]) for s in x["spans"] + (x["late"] or [])]
+        return lambda found: [[dict(zip(names, finish(x["text"], *by_kind(places(x))))) for x in found]]
 
     waiting = judged.where("text is not null").join(late, "key", "left").select("row", F.struct("text", "spans", "late").alias("__in"))
     finished = judged.where("text is null").select("row", "made").union(add_columns(waiting, f"made {made}", last_pass, text="__in", drop=("__in",)))
@@ -299,35 +339,26 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """``docs`` with all repeats cut out of the texts; characters cut in half become replacement characters."""
-    return finish_texts(docs, "text string", lambda text, spans: (without_spans(text, spans).decode("utf-8", "replace"),), length).select(*[f"`{c}`" for c in docs.columns])
-
-
-def word_hashes(docs: DataFrame) -> DataFrame:
-    """``docs`` with each text replaced by the hashes of its words, ``WORD_BYTES`` each."""
-    hashes = lambda text: np.array([zlib.crc32(w) for w in (text or "").encode().split()], dtype=f"<u{WORD_BYTES}").tobytes()
-    hashed = add_columns(docs, "__hashes binary", lambda: lambda texts: [[hashes(t) for t in texts]], drop=("text",))
-    return hashed.withColumnRenamed("__hashes", "text")
+    return finish_texts(docs, "text string", lambda text, spans: (without_spans(text, spans).decode("utf-8", "replace"),), Windows(length, max(1, length * 16 // 25))).select(*[f"`{c}`" for c in docs.columns])
 
 
 def find_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     """``docs`` with ``text`` replaced by ``passages``: the places (start, end, counted in words) of runs of at least ``words`` words that stand elsewhere too.
 
-    Words are the runs between blanks.  Unlike a limit in bytes, this one treats short and
-    long words alike, and differences in blanks and line ends do not matter.
+    Unlike a limit in bytes, this one treats short and long words alike, and differences
+    in blanks and line ends do not matter.
     """
     places = lambda text, spans: ([{"start": s, "end": e} for s, e in spans],)
-    return finish_texts(word_hashes(docs), "passages array<struct<start:long,end:long>>", places, words, max(1, words * 16 // 25), unit=WORD_BYTES)
+    return finish_texts(docs, "passages array<struct<start:long,end:long>>", places, Windows(words, max(1, words // 3), of_words=True))
 
 
 def repeats_report(spark: SparkSession, source: str) -> DataFrame:
     """Per document: its bytes, those in repeats of 400 bytes, the runs they form, a digest of what is left, and its words in passages of 50 words that stand elsewhere too."""
 
-    def finish(text, spans):
-        return len(text), sum(e - s for s, e in spans), len(spans), hashlib.sha256(without_spans(text, spans)).hexdigest()
+    def finish(text, spans, passages):
+        covered = lambda places: sum(e - s for s, e in places)
+        return len(text), covered(spans), len(spans), hashlib.sha256(without_spans(text, spans)).hexdigest(), covered(passages)
 
-    docs = table(spark, source, "documents").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_hash"))
-    removed = finish_texts(docs, "n_bytes long, n_removed long, n_spans long, kept_sha256 string", finish)
-    words = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
-    # Repeated rows have one hash and one result.
-    passages = find_passages(docs).groupBy("row_hash").agg(F.max(words).alias("n_passage_words"))
-    return removed.join(passages, "row_hash").drop("row_hash")
+    docs = table(spark, source, "documents").select("doc_id", "text")
+    fields = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, n_passage_words long"
+    return finish_texts(docs, fields, finish, Windows(), Windows(50, 16, of_words=True))
