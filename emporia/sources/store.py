@@ -61,6 +61,12 @@ def latest_run_folder(spark: SparkSession, base: str) -> str | None:
     return f"{base.rstrip('/')}/{max(runs)}" if runs else None
 
 
+def complete_runs(spark: SparkSession, base: str) -> list[str]:
+    """All ``run=`` folders that are marked as complete; ``base`` may hold wildcards."""
+    pattern, fs = _file_system(spark, f"{base.rstrip('/')}/run=*/{COMPLETE}")
+    return sorted(s.getPath().getParent().toString() for s in fs.globStatus(pattern) or [])
+
+
 def read_current(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Table ``name`` of the newest complete run under ``base``."""
     run = latest_run_folder(spark, base)
