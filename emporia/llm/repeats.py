@@ -12,8 +12,9 @@ the same offset.  Neighbouring windows share their seed and travel as one stretc
 3. The other stretches with a common seed are put side by side in one text, in which
    the seed is a single symbol.  In its suffix array equal windows are neighbours.
 
-A seed that occurs more than ``most_uses`` times would be too much for one task.  The
-windows of its stretches are counted by Spark instead, with the same result.
+A seed that occurs more than ``most_uses`` times would be too much for one task.  Its
+stretches are cut into parts instead, and Spark counts equal ones.  Only parts that differ
+but have their middle in common are cut further, so few windows are looked at singly.
 
 The same steps find passages of many words: a text is then a row of 32-bit word
 hashes, and a window a number of words, however long these are.  Both kinds of windows
@@ -28,6 +29,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +49,9 @@ BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 63, 256, dtype=np.uint64)
 STRETCH = ["key", "lo", "hi", "at", "seed", "whole", "n"]
 WORD_BYTES = 4  # of a word's hash
+SEED_BYTES = 8  # of a seed's hash
+PART = ["key", "of_words", "start", "windows", "before", "text", "core", "whole"]
+PART_WINDOWS = [25, 5, 1]  # sizes of the parts in which stretches with a very common seed are compared
 
 
 def powers(base: int, count: int) -> np.ndarray:
@@ -240,27 +245,57 @@ def in_suffix_arrays(pieces: DataFrame, kinds: dict[bool, Windows]) -> DataFrame
     return pieces.repartition(tasks, "seed").sortWithinPartitions("seed").mapInArrow(run, "key long, of_words boolean, start long, end long")
 
 
-def by_counting(pieces: DataFrame, kinds: dict[bool, Windows]) -> DataFrame:
-    """The same as ``in_suffix_arrays``, from the number of times that each window occurs."""
-    names = ["key", "of_words", "start", "end", "window"]
+def in_parts(kinds: dict[bool, Windows], step: int) -> Callable:
+    """Cuts the windows of pieces into parts of up to ``step`` neighbours, alike for all pieces of a seed.
+
+    A part is set by how many symbols its windows have before the seed.  ``core`` is a digest of what
+    all windows of such a part have in common, ``whole`` one of the part itself.
+    """
+    digest = lambda *data: hashlib.blake2b(b"".join(data), digest_size=16).digest()
 
     def run(batches):
         for batch in batches:
             for first in range(0, len(batch), 500):
                 found = []
                 for row in batch.slice(first, 500).to_pylist():
-                    kind = kinds[row["seed"] & 1]
-                    text = row["left"] + row["seed"].to_bytes(8, "little", signed=True) + row["right"]
-                    size = (kind.symbols - 1) * kind.unit + 8
-                    for i in range(row["windows"]):
-                        digest = hashlib.blake2b(text[i * kind.unit : i * kind.unit + size], digest_size=16).digest()
-                        found.append((row["key"], kind.of_words, row["lo"] + i, row["lo"] + i + kind.length, digest))
+                    kind, text, before = kinds[row["of_words"]], row["text"], row["before"]
+                    unit, around = kind.unit, kind.symbols - 1
+                    size, last = around * unit + SEED_BYTES, before - row["windows"] + 1
+                    for part in range(last // step, before // step + 1):
+                        most, least = min(before, part * step + step - 1), max(last, part * step)
+                        start, windows = before - most, most - least + 1
+                        held = text[start * unit : (start + windows - 1) * unit + size]
+                        core = text[(before - part * step) * unit : before * unit + SEED_BYTES + max(0, around - part * step - step + 1) * unit]
+                        name = b"%d %d " % (row["of_words"], part)
+                        found.append((row["key"], row["of_words"], row["start"] + start, windows, most, held, digest(name, core), digest(name, b"%d %d " % (most, windows), held)))
                 if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=names)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=PART)
+
+    return run
 
-    windows = materialize(pieces.mapInArrow(run, "key long, of_words boolean, start long, end long, window binary"))
-    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return windows.join(again, "window").select(names[:-1])
+
+def by_splitting(pieces: DataFrame, kinds: dict[bool, Windows]) -> DataFrame:
+    """The same as ``in_suffix_arrays``, without bringing the pieces of a seed together.
+
+    The pieces are cut into parts, and equal parts are counted.  What stands once is no
+    repeat; of parts that are equal, one goes on to be compared with those that only share
+    its core, in smaller parts, down to single windows.
+    """
+    width = F.when(F.expr("seed & 1 = 1"), WORD_BYTES).otherwise(1)
+    text = F.concat("left", F.unhex(F.lpad(F.hex("seed"), 2 * SEED_BYTES, "0")), "right")
+    parts = pieces.select("key", F.expr("seed & 1 = 1").alias("of_words"), F.col("lo").alias("start"), "windows", (F.octet_length("left") / width).cast("long").alias("before"), text.alias("text"))
+    fields = "key long, of_words boolean, start long, windows long, before long, text binary, core binary, whole binary"
+    length = F.when(F.col("of_words"), kinds[True].length if True in kinds else 0).otherwise(kinds[False].length if False in kinds else 0)
+    spans = []
+    for step in PART_WINDOWS:
+        cut = materialize(parts.mapInArrow(in_parts(kinds, step), fields))
+        equal = cut.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*PART[:-2])).alias("one"))
+        cores = equal.groupBy("core").agg(F.count(F.lit(1)).alias("different"), F.sum("n").alias("uses")).where("uses > 1")
+        shared = materialize(equal.join(cores, "core"))
+        again = cut.select("key", "of_words", "start", "windows", "whole").join(shared.where("n > 1").select("whole"), "whole")
+        spans.append(again.select("key", "of_words", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end")))
+        parts = shared.where("different > 1").select("one.*")
+    return reduce(DataFrame.union, spans)
 
 
 def finish_texts(
@@ -320,7 +355,7 @@ def finish_texts(
     judged = materialize(add_columns(met, columns, first_pass, text="__in", drop=("__in",)))
 
     pieces = judged.select("key", F.explode("pieces").alias("p")).select("key", "p.*")
-    compared = in_suffix_arrays(pieces.where("not common"), kinds).union(by_counting(pieces.where("common"), kinds))
+    compared = in_suffix_arrays(pieces.where("not common"), kinds).union(by_splitting(pieces.where("common"), kinds))
     late = compared.groupBy("key").agg(F.collect_list(F.struct("of_words", "start", "end")).alias("late"))
 
     def last_pass():
