@@ -29,6 +29,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,24 +46,21 @@ STEPS = np.unique(np.round(2.0 ** (np.arange(120) / 2)).astype(np.int64))  # 1,
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def hashed_tokens(texts: list, most_chars: int = 4_000_000):
-    """Yields (first text, distinct token hashes, token numbers, start of each text) for runs of texts.
+def hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct token hashes, the token numbers of all texts in one piece, and where each text starts.
 
     Tokens are words between ASCII blanks, A-Z in lower case, then one end.
     """
-    at = 0
-    while at < len(texts):
-        words, starts, chars, first = [], [], 0, at
-        while at < len(texts) and (chars < most_chars or at == first):
-            starts.append(len(words))
-            text = texts[at] or ""
-            words += text.encode().lower().split()
-            words.append(END)
-            chars += len(text)
-            at += 1
-        numbers, distinct = pd.factorize(np.array(words, dtype=object))
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in distinct), dtype=np.uint64, count=len(distinct))
-        yield first, hashes.view(np.int64), numbers, np.array(starts)
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split.flatten().dictionary_encode()
+    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, [*distinct, END]), dtype=np.uint64, count=len(distinct) + 1)
+    numbers = words.indices.to_numpy()
+    # Blanks at a text's edges leave empty words.
+    real = np.fromiter(map(bool, distinct), dtype=bool, count=len(distinct))[numbers]
+    before = np.append(0, np.cumsum(real))[split.offsets.to_numpy()]
+    numbers = np.insert(numbers[real], before[1:], len(distinct))
+    return hashes.view(np.int64), numbers, before[:-1] - before[0] + np.arange(len(texts))
 
 
 class Tally:
@@ -97,8 +95,9 @@ def word_counts(training: DataFrame) -> DataFrame:
     def run(batches):
         tally = Tally()
         for batch in by_size(batches, "text"):
-            for _, hashes, numbers, _ in hashed_tokens(batch.column("text").to_pylist()):
-                yield from tally.add(hashes, np.bincount(numbers, minlength=len(hashes)))
+            hashes, numbers, _ = hashed_tokens(batch.column("text"))
+            counts = np.bincount(numbers, minlength=len(hashes))
+            yield from tally.add(hashes[counts > 0], counts[counts > 0])
         yield from tally.rest()
 
     return materialize(training.select("text").mapInArrow(run, "h long, c long").groupBy("h").agg(F.sum("c").alias("c")))
@@ -158,12 +157,11 @@ def unpacked(batches: list, column: str, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(x for b in batches for x in b.column(column).to_pylist()), dtype=dtype)
 
 
-def places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-    """The bits, of ``size``, that stand for (key, level), one row per probe."""
+def probes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the search for (key, level) begins, and its step from one probe to the next."""
     x = (keys + np.uint64(level * int(MIX_A) % (1 << 64))) * MIX_B
     x ^= x >> np.uint64(29)
-    step = (x >> np.uint64(32)) | np.uint64(1)
-    return np.stack([(x + np.uint64(i) * step) % np.uint64(size) for i in range(PROBES)])
+    return x, (x >> np.uint64(32)) | np.uint64(1)
 
 
 def filled(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -171,20 +169,31 @@ def filled(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     levels = np.searchsorted(STEPS, counts, side="right")
     bits = np.zeros(-(-int(levels.sum()) * MEMBER_BITS // 8) * 8, dtype=bool)
     for level in range(1, int(levels.max()) + 1):
-        bits[places(keys[levels >= level], level, len(bits))] = True
+        at, step = probes(keys[levels >= level], level)
+        for _ in range(PROBES):
+            bits[at % np.uint64(len(bits))] = True
+            at += step
     return np.packbits(bits, bitorder="little")
 
 
-def stored_counts(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The count of every key, rounded down to a step, by repeated questions; 0 for unknown keys."""
+def stored_counts(bits: np.ndarray, keys: np.ndarray, starts: np.ndarray | None = None, sizes: np.ndarray | None = None) -> np.ndarray:
+    """The count of every key, rounded down to a step, by repeated questions; 0 for unknown keys.
+
+    ``bits`` is one filter, or several in a row: then each key's own has ``sizes`` bytes from ``starts`` on.
+    """
     found = np.zeros(len(keys), dtype=np.int64)
     asked = np.arange(len(keys))
-    for level, step in enumerate(STEPS, 1):
-        at = places(keys[asked], level, 8 * len(bits))
-        asked = asked[((bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)]
+    for level, count in enumerate(STEPS, 1):
+        at, step = probes(keys[asked], level)
+        # Most pairs that are not stored fail at the first probe.
+        for _ in range(PROBES):
+            bit = at % (np.uint64(8 * len(bits)) if sizes is None else sizes[asked] * np.uint64(8))
+            byte = (bit >> np.uint64(3)).view(np.int64)
+            known = (bits[byte if starts is None else byte + starts[asked]] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+            asked, at, step = asked[known], (at + step)[known], step[known]
         if not len(asked):
             break
-        found[asked] = step
+        found[asked] = count
     return found
 
 
@@ -195,9 +204,8 @@ def build_filter(training: DataFrame, tokens: int, parts: int) -> DataFrame:
         tally = Tally()
         packed = lambda tallied: (x for t in tallied for x in by_part(parts, t.column("h").to_numpy(), counts=t.column("c").to_numpy()))
         for batch in by_size(batches, "text"):
-            for _, hashes, numbers, starts in hashed_tokens(batch.column("text").to_pylist()):
-                keys, counts = np.unique(pair_keys(hashes, numbers, starts), return_counts=True)
-                yield from packed(tally.add(keys.view(np.int64), counts))
+            keys, counts = np.unique(pair_keys(*hashed_tokens(batch.column("text"))), return_counts=True)
+            yield from packed(tally.add(keys.view(np.int64), counts))
         yield from packed(tally.rest())
 
     def fill(batches):
@@ -229,24 +237,27 @@ def broadcast_filter(pairs: DataFrame, parts: int, size: int, step_bytes: int =
     return held
 
 
-def parts_at_hand(held: list) -> dict[int, np.ndarray]:
-    """The bits of every part in the broadcasts."""
-    found = {}
+def parts_at_hand(held: list, parts: int) -> list:
+    """For each broadcast: its bits, and where every part starts in them and how many bytes it has."""
+    found = []
     for numbers, ends, bits in (b.value for b in held):
-        found |= {n: np.frombuffer(bits, np.uint8, end - start, start) for n, start, end in zip(numbers, [0, *ends], ends) if end > start}
+        starts, sizes = np.zeros(parts, dtype=np.int64), np.zeros(parts, dtype=np.uint64)
+        starts[numbers] = [0, *ends[:-1]] if ends else []
+        sizes[numbers] = np.diff([0, *ends])
+        found.append((np.frombuffer(bits, np.uint8), starts, sizes))
     return found
 
 
-def ask_filter(bits: dict[int, np.ndarray], parts: int, keys: np.ndarray) -> np.ndarray:
+def ask_filter(held: list, parts: int, keys: np.ndarray) -> np.ndarray:
     """The stored count of every key, from a filter that is at hand."""
-    found = np.zeros(len(keys), dtype=np.int64)
-    distinct, numbers = np.unique(keys.view(np.uint64), return_inverse=True)
-    part = (distinct >> np.uint64(40)) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
-    present, starts = np.unique(part[order], return_index=True)
-    for number, at in zip(present.tolist(), np.split(order, starts[1:])):
-        if number in bits:
-            found[at] = stored_counts(bits[number], distinct[at])
+    numbers, distinct = pd.factorize(keys)
+    distinct = distinct.view(np.uint64)
+    part = ((distinct >> np.uint64(40)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")  # so that neighbours ask the same part
+    found = np.zeros(len(distinct), dtype=np.int64)
+    for bits, starts, sizes in held:
+        here = order[sizes[part[order]] > 0]
+        found[here] = stored_counts(bits, distinct[here], starts[part[here]], sizes[part[here]])
     return found[numbers]
 
 
@@ -285,46 +296,42 @@ def score_texts(docs: DataFrame, training: Column, common_words: int = 1 << 17,
 
     def run(batches):
         words, frequent = shared.value
-        bits = parts_at_hand(held)
+        bits = parts_at_hand(held, parts)
         for batch in by_size(batches, "text"):
-            sums, rare, rare_pairs, lengths = [], [], [], []
-            for _, hashes, numbers, starts in hashed_tokens(batch.column("text").to_pylist()):
-                own = look_up(hashes, *words)[numbers]
-                keys = pair_keys(hashes, numbers, starts).view(np.int64)
-                each = np.diff(np.append(starts, len(numbers)))
-                missing = own == 0
-                add = lambda values: np.add.reduceat(values, starts)
-                known = look_up(keys, *frequent)
-                if at_hand:
-                    asked = missing | (known == 0)
-                    known[asked] = ask_filter(bits, parts, keys[asked])
-                    keys = known
-                seen = np.where(missing, 0, known)
-                # Every token of a text, its end included, stands before exactly one other.
-                context = np.log10(strength / (own + strength))
-                sums.append((each, add((~missing).astype(np.int64)), add(np.log10(own + 1.0)) - each * log_total, add(context + gain(seen, own))))
-                lengths.append(add(missing.astype(np.int64)))
-                rare.append(hashes[numbers[missing]])
-                rare_pairs.append(keys[missing])
-            if sums:
-                offsets = pa.array(np.append(0, np.cumsum(np.concatenate(lengths))).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x))) for x in (rare, rare_pairs)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("key"), *[pa.array(np.concatenate(x)) for x in zip(*sums)], *lists],
-                    names=["doc_id", "key", "n_tokens", "n_common", "common_score", "common_extra", "h", "pair"],
-                )
+            hashes, numbers, starts = hashed_tokens(batch.column("text"))
+            own = look_up(hashes, *words)
+            single, context = np.log10(own + 1.0)[numbers], np.log10(strength / (own + strength))[numbers]
+            own = own[numbers]
+            keys = pair_keys(hashes, numbers, starts).view(np.int64)
+            each = np.diff(np.append(starts, len(numbers)))
+            missing = own == 0
+            add = lambda values: np.add.reduceat(values, starts)
+            known = look_up(keys, *frequent)
+            if at_hand:
+                asked = missing | (known == 0)
+                known[asked] = ask_filter(bits, parts, keys[asked])
+                keys = known
+            seen = np.where(missing, 0, known)
+            # Every token of a text, its end included, stands before exactly one other.
+            sums = each, add((~missing).astype(np.int64)), add(single) - each * log_total, add(context + gain(seen, own))
+            offsets = pa.array(np.append(0, np.cumsum(add(missing.astype(np.int64)))).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(x[missing])) for x in (hashes[numbers], keys)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("key"), *map(pa.array, sums), *lists],
+                names=["doc_id", "key", "n_tokens", "n_common", "common_score", "common_extra", "h", "pair"],
+            )
 
     def ask(batches):
         """Questions for the pairs whose second word is in the broadcast table, but not the pair."""
         words, frequent = shared.value
         for batch in by_size(batches, "text"):
             texts = batch.column("key").to_numpy()
-            for first, hashes, numbers, starts in hashed_tokens(batch.column("text").to_pylist()):
-                own = look_up(hashes, *words)[numbers]
-                keys = pair_keys(hashes, numbers, starts).view(np.int64)
-                each = np.diff(np.append(starts, len(numbers)))
-                asked = (own > 0) & (look_up(keys, *frequent) == 0)
-                yield from by_part(parts, keys[asked], texts=np.repeat(texts[first : first + len(starts)], each)[asked], own=own[asked].astype(np.float32))
+            hashes, numbers, starts = hashed_tokens(batch.column("text"))
+            own = look_up(hashes, *words)[numbers]
+            keys = pair_keys(hashes, numbers, starts).view(np.int64)
+            each = np.diff(np.append(starts, len(numbers)))
+            asked = (own > 0) & (look_up(keys, *frequent) == 0)
+            yield from by_part(parts, keys[asked], texts=np.repeat(texts, each)[asked], own=own[asked].astype(np.float32))
 
     def ask_rare(batches):
         for batch in batches:
