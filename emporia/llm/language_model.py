@@ -8,9 +8,10 @@ A count is read back by asking for (pair, 1), (pair, 2) and so on until one is m
 The filter is cut into parts by the pairs' hashes, about one for every ``PART_TOKENS``
 tokens of training text.  Each part gets ``MEMBER_BITS`` bits for every member it
 really holds, so that about one question in a thousand is wrongly answered with yes,
-whatever the size of the text.  A filter of up to ``most_bytes`` is broadcast, and every
-worker asks its own copy.  A larger one stays where its parts are, and the questions are
-sent to them.  The scores are the same either way.
+whatever the size of the text.  Every worker has a whole filter of up to ``most_bytes`` at hand,
+from files in the session's shared folder, since a broadcast would fill the driver's memory.  A
+larger one stays where its parts are, and the questions are sent to them.  The scores are the
+same either way.
 
 A word's probability mixes the pair's count with the word's own frequency:
 (pair + strength * single) / (count of the word before + strength).  Its logarithm
@@ -24,6 +25,7 @@ are broadcast with their exact counts.  A null or empty text is one end token.
 
 from __future__ import annotations
 
+import uuid
 from itertools import groupby
 
 import numpy as np
@@ -31,11 +33,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm.batches import by_size, table
-from emporia.operators.lineage import materialize
+from emporia.llm.warc import file_system
+from emporia.operators.lineage import materialize, new_shared_path
 
 END = b"\n"  # no word holds a line break
 PROBES = 5
@@ -221,30 +225,43 @@ def build_filter(training: DataFrame, tokens: int, parts: int) -> DataFrame:
     return materialize(counted.repartition("part").sortWithinPartitions("part").mapInArrow(fill, "part long, bits binary, pairs binary, counts binary"))
 
 
-def broadcast_filter(pairs: DataFrame, parts: int, size: int, step_bytes: int = 40 << 20) -> list:
-    """Broadcasts of some parts each, so that the driver never holds the whole filter of ``size`` bytes.
+def write_filter(pairs: DataFrame, size: int, file_bytes: int = 40 << 20) -> list:
+    """Writes the filter of ``size`` bytes to files in the shared folder, without passing it through the driver.
 
-    Each is the parts' numbers, where their bits end, and all bits in one piece, which a worker gives
-    back to the system in one piece as well.
+    Returns each file's path, the numbers of the parts in it and how many bytes each has.  A task that runs twice
+    writes two files, of which the list has one.
     """
-    step = max(1, parts * step_bytes // max(size, 1))
-    sc = pairs.sparkSession.sparkContext
-    held = []
-    for start in range(0, parts, step):
-        rows = pairs.where(F.col("part").between(start, start + step - 1)).select("part", "bits").toArrow()
-        bits = rows.column("bits").to_pylist()
-        held.append(sc.broadcast((rows.column("part").to_pylist(), np.cumsum([len(b) for b in bits]).tolist(), b"".join(bits))))
-    return held
-
-
-def parts_at_hand(held: list, parts: int) -> list:
-    """For each broadcast: its bits, and where every part starts in them and how many bytes it has."""
+    folder = new_shared_path(pairs.sparkSession, "filter")
+
+    def write(batches):
+        store, root = file_system(folder)
+        store.create_dir(root, recursive=True)
+        name, numbers, sizes = uuid.uuid4().hex, [], []
+        with store.open_output_stream(f"{root}/{name}", compression=None) as out:
+            for batch in batches:
+                numbers += batch.column("part").to_pylist()
+                for bits in batch.column("bits"):
+                    sizes.append(out.write(bits.as_buffer()))
+        if numbers:
+            yield pa.RecordBatch.from_pylist([{"path": f"{folder}/{name}", "parts": numbers, "sizes": sizes}])
+
+    files = pairs.select("part", "bits").coalesce(-(-size // file_bytes) or 1).mapInArrow(write, "path string, parts array<long>, sizes array<long>")
+    return [tuple(r) for r in files.collect()]
+
+
+def parts_at_hand(files: list, parts: int) -> list:
+    """For each file of the filter: its bits, and where every part starts in them and how many bytes it has."""
     found = []
-    for numbers, ends, bits in (b.value for b in held):
+    for path, numbers, each in files:
+        store, name = file_system(path)
+        if isinstance(store, fs.LocalFileSystem):
+            store = fs.LocalFileSystem(use_mmap=True)  # all workers of a machine share one copy
+        with store.open_input_file(name) as file:
+            bits = np.frombuffer(file.read_buffer(), np.uint8)
         starts, sizes = np.zeros(parts, dtype=np.int64), np.zeros(parts, dtype=np.uint64)
-        starts[numbers] = [0, *ends[:-1]] if ends else []
-        sizes[numbers] = np.diff([0, *ends])
-        found.append((np.frombuffer(bits, np.uint8), starts, sizes))
+        starts[numbers] = np.cumsum([0, *each[:-1]])
+        sizes[numbers] = each
+        found.append((bits, starts, sizes))
     return found
 
 
@@ -287,7 +304,7 @@ def score_texts(docs: DataFrame, training: Column, common_words: int = 1 << 17,
     shared = sc.broadcast((common, common_pairs(pairs)))
     size = pairs.agg(F.coalesce(F.sum(F.length("bits")), F.lit(0))).first()[0]
     at_hand = size <= most_bytes
-    held = broadcast_filter(pairs, parts, size) if at_hand else []
+    files = write_filter(pairs, size) if at_hand else []
     total = float(tokens + vocabulary + 1)
     log_total = float(np.log10(total))
 
@@ -296,7 +313,7 @@ def score_texts(docs: DataFrame, training: Column, common_words: int = 1 << 17,
 
     def run(batches):
         words, frequent = shared.value
-        bits = parts_at_hand(held, parts)
+        bits = parts_at_hand(files, parts)
         for batch in by_size(batches, "text"):
             hashes, numbers, starts = hashed_tokens(batch.column("text"))
             own = look_up(hashes, *words)
