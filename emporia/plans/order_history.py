orders_history: store all new exports in one pass

Symptom: orders_history read the order changes again for every export they hold, so rows read grew with rows times exports.
Evidence: 576,564 input rows made 16,419,049 rows read; each export was filtered out of the whole input and written by a job of its own.
Fix: one write sorts the new exports into their folders, which are then marked as taken in one after another; stores written before are still read.
Effect: at 1 GB of input CPU 908 -> 577 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 1.74 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2170 -> 1610 s, shuffle 7.72 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 51.19 -> 10.45 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 1 GB of input CPU 884 -> 571 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 8.39 -> 1.73 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -20,29 +20,36 @@ from emporia.plans.incremental import rows_digest
 from emporia.sources.schemas import SHOP_ORDERS
 from emporia.sources.store import complete_runs, default_base, mark_complete, new_run_folder, read_current, write_snapshot
 from emporia.sources.tables import Tables, tables_from
+from emporia.streaming.common import overwrite_partitions
 
 STATE = SHOP_ORDERS.fieldNames()
 VERSIONS = T.StructType([*SHOP_ORDERS.fields, T.StructField("order_version", T.IntegerType()), T.StructField("changed_at", T.TimestampNTZType())])
 
 
 def add_exports(spark: SparkSession, base: str, versions: DataFrame) -> None:
-    """Store those exports in ``versions`` that are new, one after another by ``exported_at``.
+    """Store those exports in ``versions`` that are new and take them in one after another by ``exported_at``.
 
     ``versions`` has the columns of the order table, ``order_version``, ``changed_at`` and ``exported_at``.
+    It is read twice however many exports it holds: to tell them apart, and to write the new ones.
     Only a digest of each export comes to the driver.
     """
     base = base.rstrip("/")
     stored = {run.rsplit("/export=", 1)[1].split("/")[0] for run in complete_runs(spark, f"{base}/export=*")}
     exports = versions.groupBy("exported_at").agg(rows_digest(versions.columns).alias("digest")).orderBy("exported_at").collect()
-    for export in exports:
-        name = hashlib.sha256(export.digest.encode()).hexdigest()[:32]
-        if name in stored:
-            continue
-        run = new_run_folder(f"{base}/export={name}")
-        of_export = F.col("exported_at").eqNullSafe(F.lit(export.exported_at).cast("timestamp_ntz"))
-        write_snapshot(versions.where(of_export).select(*VERSIONS.fieldNames()), f"{run}/versions")
-        mark_complete(spark, run)
-        stored.add(name)
+    names = {hashlib.sha256(export.digest.encode()).hexdigest()[:32]: export.exported_at for export in exports}
+    new = {name: at for name, at in names.items() if name not in stored}
+    if not new:
+        return
+    run = new_run_folder(base).rsplit("/run=", 1)[1]
+    at = F.col("exported_at")
+    # The join would find the new exports too, but only a filter spares reading the others.
+    dated = [F.lit(str(moment)).cast("timestamp_ntz") for moment in new.values() if moment is not None]
+    wanted = versions.where(at.isin(*dated) | (at.isNull() & F.lit(None in new.values())))
+    folders = F.broadcast(spark.createDataFrame([*new.items()], "export string, moment timestamp_ntz"))
+    rows = wanted.join(folders, at.eqNullSafe(F.col("moment"))).select(*VERSIONS.fieldNames(), "export", F.lit(run).alias("run"))
+    overwrite_partitions(rows, base, ["export", "run"])
+    for name in new:
+        mark_complete(spark, f"{base}/export={name}/run={run}")
 
 
 def periods(versions: DataFrame) -> DataFrame:
@@ -69,7 +76,9 @@ def update_history(spark: SparkSession, base: str, versions: DataFrame) -> DataF
     exports, histories = complete_runs(spark, f"{base}/export=*"), complete_runs(spark, base)
     newest = lambda runs: max((run.rsplit("run=", 1)[1] for run in runs), default="")
     if not histories or newest(exports) > newest(histories):
-        stored = spark.read.schema(VERSIONS).parquet(*[f"{run}/versions" for run in exports]) if exports else spark.createDataFrame([], VERSIONS)
+        # Exports stored by earlier releases lie one folder deeper, in ``versions``.
+        read = spark.read.schema(VERSIONS).option("recursiveFileLookup", True)
+        stored = read.parquet(*exports) if exports else spark.createDataFrame([], VERSIONS)
         run = new_run_folder(base)
         write_snapshot(periods(stored), f"{run}/orders_history")
         mark_complete(spark, run)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from emporia.plans import order_history as history
-from emporia.sources.store import complete_runs
+from emporia.sources.store import complete_runs, mark_complete, new_run_folder, write_snapshot
 from tests.fixtures import small_tables, ts
 
 
@@ -59,6 +59,34 @@ def test_repeated_export_changes_nothing(spark, scratch_dir):
     assert again.exceptAll(first).count() == 0 and again.count() == 4
 
 
+def test_exports_are_read_together(spark, scratch_dir):
+    """Once to tell the exports apart and once to store them, however many there are."""
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize(CHANGES, 2).map(lambda row: read.add(1) or row)
+    history.add_exports(spark, scratch_dir, frame(spark, rows))
+    assert len(complete_runs(spark, f"{scratch_dir}/export=*")) == 5
+    assert read.value == 2 * len(CHANGES)
+
+
+def test_only_new_exports_are_stored(spark, scratch_dir):
+    first = history.first_states(small_tables(spark))
+    known = first.unionByName(frame(spark, CHANGES[:2]))
+    history.add_exports(spark, scratch_dir, known)
+    before = complete_runs(spark, f"{scratch_dir}/export=*")
+    history.add_exports(spark, scratch_dir, first.unionByName(frame(spark, CHANGES)))
+    added = set(complete_runs(spark, f"{scratch_dir}/export=*")) - set(before)
+    stored = spark.read.schema(history.VERSIONS).parquet(*added)
+    assert len(before) == 3 and len(added) == 3
+    assert sorted(r.order_version for r in stored.collect()) == [2, 4, 5, 6, 6]
+
+
+def test_exports_in_a_folder_of_their_run_are_still_read(spark, scratch_dir):
+    run = new_run_folder(f"{scratch_dir}/export=earlier")
+    write_snapshot(frame(spark, CHANGES[:3]).select(*history.VERSIONS.fieldNames()), f"{run}/versions")
+    mark_complete(spark, run)
+    assert periods_of(history.update_history(spark, scratch_dir, frame(spark, CHANGES[3:])), "new") == PERIODS
+
+
 def test_goes_on_after_a_broken_load(spark, scratch_dir):
     history.update_history(spark, scratch_dir, frame(spark, CHANGES[:1]))
     history.add_exports(spark, scratch_dir, frame(spark, CHANGES))  # as if the load had ended here
