eda_profile: take every figure from one count of the sales frame

Symptom: eda_profile shuffled 382 MB for 0.07 GB of input, and read each table two or three times.
Evidence: mean and deviation of price and of freight each joined order lines, orders, customers and products anew, beside the count of all values.
Fix: they now follow from the counted values, by exact decimal sums. eda_report keeps built-in means over its stored frame, both columns in one pass, so that its text stays the same to the last digit.
Effect: at 1 GB of input CPU 579 -> 408 s, shuffle 3.83 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.49 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 1869 -> 1191 s, shuffle 23.22 -> 13.06 GB, spill 0.40 -> 0.40 GB, read 5.95 -> 2.95 GB, longest task 59 -> 53 s, peak JVM execution memory of a task 1243 -> 1515 MB; with hot keys, at 1 GB of input CPU 571 -> 377 s, shuffle 3.73 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.49 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -85,11 +85,29 @@ def eda_profile(spark: SparkSession, source) -> DataFrame:
     return profile(sales_frame(tables_from(spark, source)))
 
 
-def profile(f: DataFrame) -> DataFrame:
+def amount_summary(f: DataFrame) -> DataFrame:
+    """Mean, standard deviation, least and greatest value of the money columns of ``f``, in one pass over its rows."""
+    amounts = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.avg(F.col(c).cast("double")).alias("mean"),
+            F.stddev_samp(F.col(c).cast("double")).alias("std"),
+            F.min(F.col(c)).cast("double").alias("min"),
+            F.max(F.col(c)).cast("double").alias("max"),
+        )
+        for c in MONEY
+    ]
+    return f.agg(F.array(*amounts).alias("amounts")).select(F.inline("amounts"))
+
+
+def profile(f: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """The profile of sales frame ``f``.
 
     All eight columns are unpivoted into (column, value) pairs and counted in
-    one aggregation, so the frame is shuffled once for the whole profile.
+    one aggregation.  All figures follow from these counts, so the frame is
+    worked out once for the whole profile.  A frame that is stored, and so read
+    again at little cost, can bring its ``amount_summary`` as ``summary``; only the last
+    digits of means and deviations depend on it.
     """
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in FRAME_COLUMNS]
@@ -99,33 +117,28 @@ def profile(f: DataFrame) -> DataFrame:
         .filter(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("amount", F.when(F.col("column_name").isin(*MONEY), F.col("value").try_cast("decimal(12,2)")))
     )
+    n, paid = F.col("n"), F.col("amount")
     per_col = counts.groupBy("column_name").agg(
         F.sum("n").alias("non_null_count"),
         F.count(F.lit(1)).alias("distinct_count"),
         F.max_by("value", F.struct("n", F.col("value"))).alias("most_frequent"),
-        F.percentile(F.when(F.col("column_name").isin(*MONEY), F.col("value").try_cast("double")), [0.25, 0.5, 0.75], F.col("n")).alias("__q"),
+        F.percentile(paid.cast("double"), [0.25, 0.5, 0.75], n).alias("__q"),
+        F.min(paid).cast("double").alias("min"),
+        F.max(paid).cast("double").alias("max"),
+        F.sum(paid * n).alias("__sum"),
+        F.sum(paid * paid * n).alias("__squares"),
     )
+    if summary is None:
+        rows, total = F.col("non_null_count"), F.col("__sum")
+        # Exact decimals up to the division, so that nearly equal amounts lose no digits.
+        variance = (rows * F.col("__squares") - total * total).cast("double") / rows / (rows - 1)
+        per_col = per_col.withColumns({"mean": total.cast("double") / rows, "std": F.when(rows > 1, F.sqrt(variance))})
+    else:
+        per_col = per_col.drop("min", "max").join(summary, "column_name", "left")
     names = f.sparkSession.createDataFrame([(c, i) for i, c in enumerate(FRAME_COLUMNS)], "column_name string, pos int")
-    numeric = []
-    for c in MONEY:
-        numeric.append(
-            f.agg(
-                F.avg(F.col(c).cast("double")).alias("mean"),
-                F.stddev_samp(F.col(c).cast("double")).alias("std"),
-                F.min(F.col(c)).cast("double").alias("min"),
-                F.max(F.col(c)).cast("double").alias("max"),
-            ).select(
-                F.lit(c).alias("column_name"),
-                "mean",
-                "std",
-                "min",
-                "max",
-            )
-        )
-    stats = numeric[0].unionByName(numeric[1])
-    out = F.broadcast(names).join(per_col, "column_name", "left").join(stats, "column_name", "left")
-    return out.orderBy("pos").select(
+    return F.broadcast(names).join(per_col, "column_name", "left").orderBy("pos").select(
         "column_name",
         F.coalesce("non_null_count", F.lit(0)).cast("bigint").alias("non_null_count"),
         F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),

@@ -126,7 +126,7 @@ def eda_report(spark: SparkSession, source) -> DataFrame:
     judged = materialize(x.outlier_groups(t))
     sections = {
         "eda_validation": e.validation(sales_lines),
-        "eda_profile": e.profile(sales_lines),
+        "eda_profile": e.profile(sales_lines, e.amount_summary(sales_lines)),
         "eda_monthly": months,
         "eda_top5_months": e.top_months(months),
         "eda_monthly_stable": e.stable_months(months),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 from decimal import Decimal as D
 
 import pytest
 
 from emporia.plans import clean, cohorts, customers, eda, facts, maintenance, marts, operations, outliers, products, quality, sales
-from tests.fixtures import ORDERS, small_tables
+from emporia.sources.tables import Tables
+from tests.fixtures import ITEMS, ORDERS, small_tables
 
 
 @pytest.fixture(scope="module")
@@ -197,6 +199,31 @@ def test_profile_of_the_sales_frame(spark, t):
     assert got["customer_unique_id"]["most_frequent"] == "u1" and got["customer_unique_id"]["median"] is None
 
 
+def test_profile_works_the_frame_out_once(spark, t):
+    read = spark.sparkContext.accumulator(0)
+    lines = t.order_items.rdd.map(lambda row: read.add(1) or row)
+    counted = Tables(**{**dict(t.items()), "order_items": spark.createDataFrame(lines, t.order_items.schema)})
+    assert len(rows(eda.eda_profile(spark, counted))) == len(eda.FRAME_COLUMNS)
+    assert read.value == len(ITEMS)
+
+
+def test_profile_of_nulls_and_equal_amounts(spark):
+    prices, fees = ["10.10", "10.10", "10.30", "9999999999.99", None], ["0.25", "0.25", "0.25", None, None]
+    lines = [(f"o{i}", "u", None, "SA", "12.5", None, price and D(price), fee and D(fee)) for i, (price, fee) in enumerate(zip(prices, fees))]
+    texts = [f"{c} string" for c in eda.FRAME_COLUMNS if c not in eda.MONEY]
+    frame = spark.createDataFrame(lines, ", ".join([*texts, *[f"{c} decimal(12,2)" for c in eda.MONEY]]))
+    got = {r.column_name: r for r in eda.profile(frame).collect()}
+    amounts = [float(p) for p in prices if p]
+    assert got["price"].mean == pytest.approx(statistics.mean(amounts)) and got["price"].std == pytest.approx(statistics.stdev(amounts))
+    assert tuple(got["freight_value"])[1:] == (3, 1, "0.25", 0.25, 0.0, 0.25, 0.25, 0.25, 0.25, 0.25)
+    assert tuple(got["product_id"])[1:] == (5, 1, "12.5", *[None] * 7) and tuple(got["category_name"])[1:] == (0, 0, *[None] * 8)
+    by_rows = {r.column_name: r for r in eda.profile(frame, eda.amount_summary(frame)).collect()}
+    assert all(tuple(by_rows[c])[1:] == pytest.approx(tuple(got[c])[1:]) for c in eda.MONEY)
+    single = {r.column_name: r for r in eda.profile(frame.where("order_id = 'o2'")).collect()}
+    assert (single["price"].mean, single["price"].std) == (10.3, None)
+    assert {(r.non_null_count, r.mean, r.std) for r in eda.profile(frame.limit(0)).collect()} == {(0, None, None)}
+
+
 def test_repeated_orders_in_an_export_are_merged_once(spark, t):
     shipped = next(o for o in ORDERS if o[0] == "o5")
     delivered = (*shipped[:2], "delivered", *shipped[3:6], "2017-04-09 10:00", shipped[7])
